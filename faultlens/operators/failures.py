@@ -341,3 +341,30 @@ def approx_distinct_repositories_per_type(failures: DataFrame, rsd: float = 0.01
         F.approx_count_distinct("repository", rsd).cast("double").alias("repository_estimate"),
         count_rows().cast("long").alias("row_count"),
     )
+
+
+def frequent_error_messages(failures: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Messages holding at least ``min_share`` of all non-null messages, counted exactly.
+
+    Heavy hitters in two passes that never shuffle message text for the
+    long tail: pass one counts 64-bit message hashes (map-side combined, so
+    a hot message costs one row per task); a hash whose count reaches the
+    threshold is a candidate, and there are at most ``1 / min_share`` of
+    them (a hash count is never below the count of a message it covers), so
+    broadcasting the candidates is bounded by the parameter.  Pass two
+    counts the exact messages behind the candidate hashes, which also
+    resolves hash collisions.
+    """
+    msgs = failures.select("error_message").filter(F.col("error_message").isNotNull())
+    hashed = msgs.select(F.xxhash64("error_message").alias("_h"), "error_message")
+    total = hashed.agg(count_rows().alias("_n"))
+    per_hash = hashed.groupBy("_h").agg(count_rows().alias("_c"))
+    candidates = per_hash.crossJoin(F.broadcast(total)).filter(F.col("_c") >= F.lit(min_share) * F.col("_n"))
+    exact = (
+        hashed.join(F.broadcast(candidates.select("_h", "_n")), "_h", "inner")
+        .groupBy("error_message", "_n")
+        .agg(count_rows().alias("_c"))
+    )
+    return exact.filter(F.col("_c") >= F.lit(min_share) * F.col("_n")).select(
+        "error_message", F.col("_c").cast("double").alias("estimated_count")
+    )
