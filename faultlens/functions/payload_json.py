@@ -10,12 +10,17 @@ pattern stay JVM-side.  Numbers keep the text they were written with.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_FIELDS = ("kind", "value", "json", "falsy")
 
 PARSED_TYPE = T.StructType(

@@ -76,8 +76,8 @@ def assign_samples(numbered: DataFrame, pool: DataFrame) -> DataFrame:
     return joined.withColumn("original_error_sample", F.coalesce(F.col("sample"), F.lit("")))
 
 
-def shape_golden(df: DataFrame) -> DataFrame:
-    """The nine golden columns in their fixed order and types."""
+def shape_golden(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The nine golden columns in their fixed order and types, then ``extra`` columns."""
     return df.select(
         format_fault_ids().alias("fault_id"),
         F.col("failure_type").alias("fault_category"),
@@ -88,6 +88,7 @@ def shape_golden(df: DataFrame) -> DataFrame:
         F.col("mutation_prompt"),
         F.col("original_error_sample"),
         F.lit(SOURCE_DATASET).alias("source_dataset"),
+        *extra,
     )
 
 
@@ -95,12 +96,9 @@ def golden_from_profiles(counts: DataFrame, pool: DataFrame, catalog: DataFrame,
     """Golden rows from per-profile counts, a sample pool and the catalog."""
     numbered = number_faults(attach_recipes(counts, catalog))
     with_samples = assign_samples(numbered, pool)
-    shaped = shape_golden(with_samples)
     if keep_number:
-        return shaped.withColumn("fault_no", with_samples["fault_no"]).withColumn(
-            "pipeline_stage_override", with_samples["pipeline_stage_override"]
-        )
-    return shaped
+        return shape_golden(with_samples, ("fault_no", "pipeline_stage_override"))
+    return shape_golden(with_samples)
 
 
 def golden_dataset(
