@@ -80,6 +80,34 @@ def seq_ranges(changes: DataFrame, ranges: int) -> list[tuple[int, int]]:
     return [(s, min(s + width - 1, hi)) for s in range(lo, hi + 1, width)]
 
 
+def start_state(users: DataFrame, state: str, next_id: int | None = None) -> tuple[DataFrame, int, dict | None]:
+    """The snapshot and id counter to continue from: the last commit, else the start."""
+    spark = users.sparkSession
+    done = last_commit(spark, state)
+    if done is None:
+        return users.select("id", "name", "email"), us.start_id(users, next_id).first()["start_id"], None
+    return spark.read.parquet(done["snapshot"]), done["next_id"], done
+
+
+def commit_changes(
+    current: DataFrame, counter: int, batch: DataFrame, state: str, index: int, last_seq: int
+) -> tuple[DataFrame, int]:
+    """Apply ``batch`` to the snapshot ``current``, store it and commit it as range ``index``.
+
+    Returns the stored snapshot and the new id counter.  The commit record is
+    written last, so a stop before it leaves the previous commit in force.
+    """
+    spark = current.sparkSession
+    # A fresh folder per attempt: a run stopped before its commit leaves
+    # an orphan folder that nothing reads.
+    path = f"{state}/snapshots/{index:06d}-{uuid.uuid4().hex}"
+    _write_users(us.user_snapshot_after_changes(current, batch, counter), path)
+    counter = us.next_user_id_after_changes(current, batch, counter).first()["next_id"]
+    record = spark.createDataFrame([(index, last_seq, counter, path)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("overwrite").json(f"{state}/commits/{index:06d}")
+    return spark.read.parquet(path), counter
+
+
 def apply_in_committed_ranges(
     users: DataFrame,
     changes: DataFrame,
@@ -94,30 +122,15 @@ def apply_in_committed_ranges(
     range.  ``stop_after`` ends the call after that many newly committed
     ranges, as a stopped run would.  Returns the last committed snapshot.
     """
-    spark = users.sparkSession
     plan = seq_ranges(changes, ranges)
-    done = last_commit(spark, state)
-    if done is None:
-        current = users.select("id", "name", "email")
-        counter = us.start_id(users, next_id).first()["start_id"]
-        first = 0
-    else:
-        current = spark.read.parquet(done["snapshot"])
-        counter = done["next_id"]
-        first = done["range_index"] + 1
+    current, counter, done = start_state(users, state, next_id)
+    first = 0 if done is None else done["range_index"] + 1
     applied = 0
     for index in range(first, len(plan)):
         if stop_after is not None and applied >= stop_after:
             break
         lo, hi = plan[index]
         batch = changes.filter(F.col("seq").between(lo, hi))
-        # A fresh folder per attempt: a run stopped before its commit leaves
-        # an orphan folder that nothing reads.
-        path = f"{state}/snapshots/{index:06d}-{uuid.uuid4().hex}"
-        _write_users(us.user_snapshot_after_changes(current, batch, counter), path)
-        counter = us.next_user_id_after_changes(current, batch, counter).first()["next_id"]
-        record = spark.createDataFrame([(index, hi, counter, path)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{state}/commits/{index:06d}")
-        current = spark.read.parquet(path)
+        current, counter = commit_changes(current, counter, batch, state, index, hi)
         applied += 1
     return current

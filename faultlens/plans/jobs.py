@@ -363,3 +363,78 @@ def user_changes_resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
 
     state = job_dir(spark, "user_ranges")
     return apply_in_committed_ranges(_users(spark, base), _changes(spark, base), state)
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, base: str, table: str, schema) -> DataFrame:
+    """Stream the files of ``table`` from the folder ``base``."""
+    from ..streaming.live import read_stream
+
+    return read_stream(spark, base, schema, file_glob=f"{table}.parquet")
+
+
+def streaming_fault_profiles(spark: SparkSession, base: str) -> DataFrame:
+    from ..sources.tables import FAILURES_SCHEMA
+    from ..streaming.live import stream_fault_profiles
+
+    root = job_dir(spark, "stream_profiles")
+    stream_fault_profiles(_stream(spark, base, "failures", FAILURES_SCHEMA), f"{root}/profiles", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/profiles")
+
+
+def streaming_golden_dataset(spark: SparkSession, base: str) -> DataFrame:
+    from ..sources.tables import FAILURES_SCHEMA
+    from ..streaming.live import stream_golden_dataset
+
+    root = job_dir(spark, "stream_golden")
+    stream_golden_dataset(
+        _stream(spark, base, "failures", FAILURES_SCHEMA),
+        _chunks(spark, base),
+        _catalog(spark, base),
+        f"{root}/golden_dataset",
+        f"{root}/checkpoint",
+    )
+    return golden_io.read_golden(spark, f"{root}/golden_dataset")
+
+
+def streaming_hourly_failures_watermark(spark: SparkSession, base: str) -> DataFrame:
+    from ..sources.tables import FAILURES_SCHEMA
+    from ..streaming.live import stream_hourly_failures
+
+    root = job_dir(spark, "stream_hourly")
+    stream_hourly_failures(_stream(spark, base, "failures", FAILURES_SCHEMA), f"{root}/hourly", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/hourly")
+
+
+def streaming_distinct_failures(spark: SparkSession, base: str) -> DataFrame:
+    from ..sources.tables import FAILURES_SCHEMA
+    from ..streaming.live import read_distinct_failures, stream_distinct_failures
+
+    root = job_dir(spark, "stream_distinct")
+    stream_distinct_failures(_stream(spark, base, "failures", FAILURES_SCHEMA), f"{root}/distinct", f"{root}/checkpoint")
+    return read_distinct_failures(spark, f"{root}/distinct")
+
+
+def streaming_payload_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    from ..sources.tables import USER_PAYLOADS_SCHEMA
+    from ..streaming.live import stream_payload_outcomes
+
+    root = job_dir(spark, "stream_payloads")
+    stream_payload_outcomes(
+        _stream(spark, base, "user_payloads", USER_PAYLOADS_SCHEMA), f"{root}/outcomes", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(f"{root}/outcomes")
+
+
+def streaming_user_changes(spark: SparkSession, base: str) -> DataFrame:
+    from ..sources.tables import USER_CHANGES_SCHEMA
+    from ..streaming.live import current_users, stream_user_changes
+
+    root = job_dir(spark, "stream_users")
+    users = _users(spark, base)
+    stream_user_changes(
+        users, _stream(spark, base, "user_changes", USER_CHANGES_SCHEMA), f"{root}/state", f"{root}/checkpoint"
+    )
+    return current_users(spark, users, f"{root}/state")
