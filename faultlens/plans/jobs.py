@@ -170,7 +170,7 @@ def failure_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Split every failure row into an accepted and a quarantine table; return the quarantine."""
     root = job_dir(spark, "quarantine")
     fa.split_quarantine(_failures(spark, base), _catalog(spark, base), f"{root}/accepted", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("failure_id", "ingested_at", "reasons")
 
 
 def uncatalogued_failure_types(spark: SparkSession, base: str) -> DataFrame:
