@@ -1,16 +1,8 @@
 -- One row per failure_id (earliest copy) with the UTC day of occurrence.
-SELECT *, CAST(occurred_at AS DATE) AS day FROM (
-SELECT failure_id,
-       arg_min(run_id, ingested_at) AS run_id,
-       arg_min(repository, ingested_at) AS repository,
-       arg_min(occurred_at, ingested_at) AS occurred_at,
-       min(ingested_at) AS ingested_at,
-       arg_min(failure_type, ingested_at) AS failure_type,
-       arg_min(failure_stage, ingested_at) AS failure_stage,
-       arg_min(severity, ingested_at) AS severity,
-       arg_min(cpu_usage_pct, ingested_at) AS cpu_usage_pct,
-       arg_min(memory_usage_mb, ingested_at) AS memory_usage_mb,
-       arg_min(ci_tool, ingested_at) AS ci_tool,
-       arg_min(language, ingested_at) AS language,
-       arg_min(error_message, ingested_at) AS error_message
-FROM failures GROUP BY failure_id)
+WITH ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY failure_id ORDER BY ingested_at, run_id ASC NULLS FIRST, repository ASC NULLS FIRST, occurred_at ASC NULLS FIRST, failure_type ASC NULLS FIRST, failure_stage ASC NULLS FIRST, severity ASC NULLS FIRST, cpu_usage_pct ASC NULLS FIRST, memory_usage_mb ASC NULLS FIRST, ci_tool ASC NULLS FIRST, language ASC NULLS FIRST, error_message ASC NULLS FIRST) AS copy_rank,
+           count(*) OVER (PARTITION BY failure_id) AS delivery_count
+    FROM failures
+)
+SELECT failure_id, run_id, repository, occurred_at, ingested_at, failure_type, failure_stage, severity, cpu_usage_pct, memory_usage_mb, ci_tool, language, error_message, CAST(occurred_at AS DATE) AS day FROM ranked WHERE copy_rank = 1

@@ -1,5 +1,5 @@
 -- Distinct failures per UTC day of occurrence and failure type, with the critical ones.
-WITH d AS (SELECT failure_id, arg_min(repository, ingested_at) AS repository, arg_min(occurred_at, ingested_at) AS occurred_at, min(ingested_at) AS ingested_at, arg_min(failure_type, ingested_at) AS failure_type, arg_min(failure_stage, ingested_at) AS failure_stage, arg_min(severity, ingested_at) AS severity, arg_min(cpu_usage_pct, ingested_at) AS cpu_usage_pct, arg_min(memory_usage_mb, ingested_at) AS memory_usage_mb FROM failures GROUP BY failure_id)
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY failure_id ORDER BY ingested_at, run_id ASC NULLS FIRST, repository ASC NULLS FIRST, occurred_at ASC NULLS FIRST, failure_type ASC NULLS FIRST, failure_stage ASC NULLS FIRST, severity ASC NULLS FIRST, cpu_usage_pct ASC NULLS FIRST, memory_usage_mb ASC NULLS FIRST, ci_tool ASC NULLS FIRST, language ASC NULLS FIRST, error_message ASC NULLS FIRST) AS copy_rank FROM failures) WHERE copy_rank = 1)
 SELECT CAST(occurred_at AS DATE) AS day, failure_type,
        count(*)::BIGINT AS failure_count,
        count(*) FILTER (WHERE severity = 'CRITICAL')::BIGINT AS critical_count

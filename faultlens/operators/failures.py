@@ -34,11 +34,15 @@ def count_if(cond: Column) -> Column:
 def distinct_failures(failures: DataFrame, with_count: bool = True) -> DataFrame:
     """One row per failure_id: the copy with the earliest ``ingested_at``.
 
-    Copies sharing id and ingested_at are identical, so ``min_by`` picks a
-    unique row whatever the scan or shuffle order.
+    Copies sharing id and ingested_at should be identical; if they are not,
+    the smallest copy by the remaining columns in declared order (nulls
+    first) wins, so the pick never depends on scan or shuffle order.  The
+    minimum of a struct led by ``ingested_at`` is an ordinary aggregate, so
+    it combines map-side like a count.
     """
     rest = [c for c in FAILURE_COLUMNS if c != "failure_id"]
-    aggs = [F.min_by(F.struct(*rest), "ingested_at").alias("first")]
+    order = ["ingested_at"] + [c for c in rest if c != "ingested_at"]
+    aggs = [F.min(F.struct(*order)).alias("first")]
     if with_count:
         aggs.append(count_rows().alias("delivery_count"))
     out = failures.groupBy("failure_id").agg(*aggs)
