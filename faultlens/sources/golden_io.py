@@ -37,16 +37,13 @@ def write_json(df: DataFrame, path: str, order_by: str | None = None) -> None:
 
 
 def write_golden(df: DataFrame, path: str) -> int:
-    """Write the golden rows and return how many were written.
+    """Write the golden rows and return how many the written file holds.
 
-    The count is taken with ``observe`` during the write itself, so the rows
-    are computed once.
+    The count is taken from the committed file itself, which holds one row
+    per profile, so the report is what a reader will see.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("golden_written")
-    write_json(df.observe(obs, F.count(F.lit(1)).alias("faults")), path, order_by="fault_id")
-    return int(obs.get.get("faults", 0))
+    write_json(df, path, order_by="fault_id")
+    return read_golden(df.sparkSession, path).count()
 
 
 def read_golden(spark: SparkSession, path: str) -> DataFrame:
