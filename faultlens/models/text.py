@@ -32,7 +32,7 @@ def _fit_and_label(
     holdout_mod: int = 5,
     num_features: int = NUM_FEATURES,
 ) -> DataFrame:
-    data = rows.select(F.col(id_col), text.alias("_text"), F.col(label_col).alias("_label"))
+    data = rows.select(F.col(id_col), F.coalesce(text, F.lit("")).alias("_text"), F.col(label_col).alias("_label"))
     held_out = F.pmod(F.col(id_col), F.lit(holdout_mod)) == 0
     train = data.filter(~held_out)
     test = data.filter(held_out).drop("_label")
