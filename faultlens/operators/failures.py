@@ -75,14 +75,14 @@ def top_failing_repositories(failures: DataFrame, n: int = 20) -> DataFrame:
         count_rows().alias("failure_count"),
         F.count_distinct("run_id").alias("run_count"),
     )
-    total = distinct.agg(count_rows().alias("total_failures"))
+    total = distinct.agg(count_rows()).scalar()
     top = per_repo.orderBy(F.col("failure_count").desc(), F.col("repository").asc()).limit(n)
     w = Window.orderBy(F.col("failure_count").desc(), F.col("repository").asc())
-    return top.crossJoin(F.broadcast(total)).select(
+    return top.select(
         "repository",
         F.col("failure_count").cast("long"),
         F.col("run_count").cast("long"),
-        (F.col("failure_count") / F.col("total_failures")).alias("share"),
+        (F.col("failure_count") / total).alias("share"),
         F.row_number().over(w).cast("long").alias("repository_rank"),
     )
 
@@ -361,9 +361,9 @@ def frequent_error_messages(failures: DataFrame, min_share: float = 0.005) -> Da
     """
     msgs = failures.select("error_message").filter(F.col("error_message").isNotNull())
     hashed = msgs.select(F.xxhash64("error_message").alias("_h"), "error_message")
-    total = hashed.agg(count_rows().alias("_n"))
+    total = hashed.agg(count_rows()).scalar()
     per_hash = hashed.groupBy("_h").agg(count_rows().alias("_c"))
-    candidates = per_hash.crossJoin(F.broadcast(total)).filter(F.col("_c") >= F.lit(min_share) * F.col("_n"))
+    candidates = per_hash.withColumn("_n", total).filter(F.col("_c") >= F.lit(min_share) * F.col("_n"))
     exact = (
         hashed.join(F.broadcast(candidates.select("_h", "_n")), "_h", "inner")
         .groupBy("error_message", "_n")

@@ -64,11 +64,11 @@ def format_fault_ids(n: str = "fault_no") -> F.Column:
 def assign_samples(numbered: DataFrame, pool: DataFrame) -> DataFrame:
     """Fault n takes pool slot (n - 1) mod P; an empty pool gives ''.
 
-    P comes from a one-row count joined in, so nothing is collected.  The pool
-    holds at most ``limit`` rows, which bounds both broadcasts.
+    P is a scalar subquery over the pool, so nothing is collected.  The pool
+    holds at most ``limit`` rows, which bounds the broadcast of its samples.
     """
-    size = pool.agg(F.count(F.lit(1)).alias("pool_size"))
-    with_slot = numbered.crossJoin(F.broadcast(size)).withColumn(
+    size = pool.agg(F.count(F.lit(1))).scalar()
+    with_slot = numbered.withColumn("pool_size", size).withColumn(
         "slot", F.try_mod(F.col("fault_no") - 1, F.col("pool_size"))
     )
     samples = pool.select(F.col("slot").alias("pool_slot"), F.col("sample"))

@@ -49,13 +49,11 @@ def append_created_users(users: DataFrame, created: DataFrame, out: str, next_id
     created.write.mode("errorifexists").parquet(f"{out}/created")
     stored = users.sparkSession.read.parquet(f"{out}/created")
     _write_users(users.select("id", "name", "email").unionByName(stored.select("id", "name", "email")), f"{out}/users")
-    counter = us.start_id(users, next_id).join(
-        stored.agg(F.count(F.lit(1)).alias("created_count")), how="inner"
-    )
-    counter.select(
+    created_count = stored.agg(F.count(F.lit(1))).scalar()
+    us.start_id(users, next_id).select(
         "start_id",
-        F.col("created_count").cast("long"),
-        (F.col("start_id") + F.col("created_count")).cast("long").alias("next_id"),
+        created_count.cast("long").alias("created_count"),
+        (F.col("start_id") + created_count).cast("long").alias("next_id"),
     ).write.mode("errorifexists").parquet(f"{out}/next_id")
 
 

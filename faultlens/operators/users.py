@@ -60,11 +60,11 @@ def normalized_request_ids(changes: DataFrame) -> DataFrame:
 def assign_ids(accepted: DataFrame, first_id: DataFrame, order_col: str = "seq") -> DataFrame:
     """Give accepted rows ids first_id, first_id + 1, ... in ``order_col`` order.
 
-    ``first_id`` is a one-row table with column ``start_id``; it is joined in
-    as a broadcast of one row.
+    ``first_id`` is a one-row table with column ``start_id``; it enters the
+    plan as a scalar subquery, evaluated once.
     """
-    with_start = accepted.crossJoin(F.broadcast(first_id))
-    return consecutive_numbers(with_start, order_col, "id", start=F.col("start_id")).drop("start_id")
+    start = first_id.select("start_id").scalar()
+    return consecutive_numbers(accepted, order_col, "id", start=start)
 
 
 def created_users(changes: DataFrame, first_id: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def user_lifetimes_from(users: DataFrame, created: DataFrame, requests: DataFram
     start_users = users.select("id", F.lit(None).cast("long").alias("created_seq")).join(
         first_delete, "id", "left"
     )
-    late_deletes = deletes.crossJoin(F.broadcast(first_id)).filter(F.col("id") >= F.col("start_id")).drop("start_id")
+    late_deletes = deletes.filter(F.col("id") >= first_id.select("start_id").scalar())
     born = created.select("id", F.col("seq").alias("created_seq"))
     new_deaths = (
         born.join(late_deletes, "id", "inner")
@@ -169,10 +169,10 @@ def next_user_id_after_changes(users: DataFrame, changes: DataFrame, next_id: in
     first_id = start_id(users, next_id)
     creates = changes.filter(F.col("op") == "create")
     n = creates.agg(F.count(F.when(create_outcome(F.col("name"), F.col("email")) == "created", 1)).alias("created_count"))
-    return first_id.crossJoin(n).select(
+    return first_id.select(
         "start_id",
-        F.col("created_count").cast("long"),
-        (F.col("start_id") + F.col("created_count")).cast("long").alias("next_id"),
+        n.scalar().cast("long").alias("created_count"),
+        (F.col("start_id") + n.scalar()).cast("long").alias("next_id"),
     )
 
 
