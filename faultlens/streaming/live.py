@@ -236,24 +236,26 @@ def stream_user_changes(
     """Apply arriving changes to the stored snapshot under ``state``.
 
     Each micro-batch is applied to the last committed snapshot with the
-    stored id counter, and committed together with the last applied seq.
-    Changes at or below the committed seq are skipped, so a batch replayed
-    after a restart is not applied twice.  Outcomes go to ``state/outcomes``,
-    one partition per batch id.
+    stored id counter, and committed together with the last applied seq.  A
+    batch whose id is already committed is a replay after a restart and is
+    skipped.  Changes must arrive in seq order: a batch holding a seq at or
+    below the last applied one cannot be applied in order, so the query
+    fails instead of dropping or reordering it.  Outcomes go to
+    ``state/outcomes``, one partition per batch id.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current, counter, done = sn.start_state(users, state, next_id)
-        if done is not None:
-            if done["range_index"] >= batch_id:
-                return
-            batch = batch.filter(F.col("seq") > F.lit(done["last_seq"]))
-        last = batch.agg(F.max("seq")).first()[0]
-        if last is None:
+        if done is not None and done["range_index"] >= batch_id:
             return
         staged = f"{state}/batches/{batch_id:06d}"
         batch.write.mode("overwrite").parquet(staged)
         applied = batch.sparkSession.read.parquet(staged)
+        first, last = applied.agg(F.min("seq"), F.max("seq")).first()
+        if last is None:
+            return
+        if done is not None and first <= done["last_seq"]:
+            raise ValueError(f"change seq {first} arrived after seq {done['last_seq']} was applied")
         (
             us.user_change_outcomes(current, applied, counter)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))

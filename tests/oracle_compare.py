@@ -79,3 +79,9 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9)
     extra = list((got - want).items())[:3]
     missing = list((want - got).items())[:3]
     return False, f"spark-only {sum((got - want).values())}: {extra}\nsql-only {sum((want - got).values())}: {missing}"
+
+
+def same_rows(left_rows, right_rows, digits: int = 9) -> bool:
+    """Two row collections hold the same multiset, floats compared to rounding."""
+    a, b = normalised_rows(left_rows, digits), normalised_rows(right_rows, digits)
+    return a == b or _close_enough(a - b, b - a)
