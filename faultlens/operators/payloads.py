@@ -30,7 +30,9 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def payload_outcomes(payloads: DataFrame, max_bytes: int = MAX_BODY_BYTES, keep_bytes: bool = False) -> DataFrame:
+def payload_outcomes(
+    payloads: DataFrame, max_bytes: int = MAX_BODY_BYTES, keep_bytes: bool = False, keep_body: bool = False
+) -> DataFrame:
     """One outcome per body, with name and email for created rows.
 
     Bodies over the limit are not handed to the parser at all.
@@ -59,6 +61,8 @@ def payload_outcomes(payloads: DataFrame, max_bytes: int = MAX_BODY_BYTES, keep_
     ]
     if keep_bytes:
         cols.append(F.col("_bytes").cast("long").alias("body_bytes"))
+    if keep_body:
+        cols.append("body")
     return out.select(*cols)
 
 
@@ -67,3 +71,27 @@ def payload_outcome_summary(outcomes_with_bytes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("payload_count"),
         F.sum("body_bytes").cast("long").alias("total_bytes"),
     )
+
+
+def payload_duplicate_bodies(outcomes_with_body: DataFrame) -> DataFrame:
+    """Bodies sent more than once: how often, by which requests, how many users created.
+
+    Groups on the SHA-256 digest and byte length of the body, so the shuffle
+    carries 40 bytes per distinct body instead of bodies up to the size limit;
+    the partial aggregate before the exchange folds a hot body on the map side.
+    Requests without a body are not duplicates of one another and are left out.
+    """
+    has_body = outcomes_with_body.where(F.col("body").isNotNull())
+    return (
+        has_body.groupBy(
+            F.sha2(F.col("body"), 256).alias("body_sha256"),
+            F.octet_length("body").cast("long").alias("body_bytes"),
+        )
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("send_count"),
+            F.sum(F.when(F.col("outcome") == "created", 1).otherwise(0)).cast("long").alias("created_users"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
+        .where(F.col("send_count") > 1)
+    )

@@ -286,6 +286,11 @@ def payload_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     return pa.payload_outcome_summary(pa.payload_outcomes(_payloads(spark, base), keep_bytes=True))
 
 
+def payload_duplicate_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """Create bodies that arrived more than once, with the users each created."""
+    return pa.payload_duplicate_bodies(pa.payload_outcomes(_payloads(spark, base), keep_body=True))
+
+
 def users_created_from_payloads(spark: SparkSession, base: str) -> DataFrame:
     """New users from accepted bodies, appended to a new snapshot with its next id."""
     from ..operators.snapshots import append_created_users

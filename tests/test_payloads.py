@@ -71,3 +71,15 @@ def test_parsed_kinds(spark):
     assert (rows[2].malformed, rows[2].name_kind) == (False, "missing")
     assert (rows[3].malformed, rows[3].name_kind) == (True, None)
     assert (rows[4].malformed, rows[4].name_kind) == (False, "missing")
+
+
+def test_duplicate_bodies_count_sends_and_created_users(spark):
+    ok = '{"name": "Ann", "email": "ann@x.io"}'
+    bad = "{bad"
+    rows = [(1, ok), (2, bad), (3, ok), (4, None), (5, None), (6, bad), (7, ok), (8, '{"name": "Bo", "email": "b@x.io"}')]
+    df = spark.createDataFrame(rows, USER_PAYLOADS_SCHEMA)
+    got = {
+        (r.send_count, r.created_users, r.first_seq, r.last_seq, r.body_bytes)
+        for r in pa.payload_duplicate_bodies(pa.payload_outcomes(df, keep_body=True)).collect()
+    }
+    assert got == {(3, 3, 1, 7, len(ok)), (2, 0, 2, 6, len(bad))}
