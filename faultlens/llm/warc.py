@@ -28,6 +28,8 @@ from faultlens.session import job_dir
 ARCHIVE_BYTES = 256 << 20
 #: Ranges less than GAP apart are read together, up to READ bytes at a time.
 GAP, READ = 64 << 10, 8 << 20
+#: A task reads back about so many bytes.
+TASK_BYTES = 16 << 20
 INDEX = "page_id long, archive string, offset long, length long, url string, digest string"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -149,7 +151,9 @@ def _reader(folder: str):
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` rows name, parsed; ``payload`` is null for revisits."""
-    wanted = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    wanted = index.select("archive", "offset", "length")
+    tasks = (wanted.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    wanted = wanted.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return wanted.mapInArrow(_reader(folder), RECORD)
 
 
