@@ -101,6 +101,7 @@ class _Items:
             self.keys.append(keys[order])
             self.places.append(places[order])
         self.owner = owner
+        self.sets = [set(self.words[a:b].tolist()) for a, b in zip(self.heads[:-1], self.heads[1:])]
 
     def search(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
         """For each text, (item, edits) of the items that leak into it."""
@@ -127,6 +128,8 @@ class _Items:
                     wanted = self.words[self.heads[item] : self.heads[item + 1]]
                     most = int(EDITS * len(wanted))
                     around = words[max(heads[text], begin - most) : min(heads[text + 1], begin + len(wanted) + most)]
+                    if len(self.sets[item].difference(around.tolist())) > most:
+                        continue  # each edit accounts for one missing word at most
                     edits = edit_distance_within(wanted, around)
                     if edits <= most:
                         found[text][item] = min(edits, found[text].get(item, edits))
