@@ -31,7 +31,7 @@ from faultlens.llm.text_hashes import byte_blocks, minhash_signatures, shingle_s
 
 COORDINATES = 32
 MATCHES = 17  # a pair at the similarity threshold agrees in fewer with a chance of about 3 in a million
-LONG_LIST = 64
+LONG_LIST = 16
 
 
 def _fingerprints(width: int):
@@ -70,8 +70,9 @@ def rare_prefix(postings: DataFrame, needed: str) -> DataFrame:
 
     ``postings`` has an ``id``, a ``key`` and what the expression ``needed`` reads, which is
     the same in all rows of an id.  With keys in one order, rarest first, ids that share
-    ``needed`` keys share one outside the last ``needed - 1`` of each.  Adds ``weight``: how
-    common the id's keys are.
+    ``needed`` keys share one outside the last ``needed - 1`` of each.  Adds ``weight``, how
+    common the id's keys are, ``n_keys``, how many of them others have as well, and ``rank``,
+    the key's place among these.
     """
     common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     ranked = (
@@ -81,7 +82,7 @@ def rare_prefix(postings: DataFrame, needed: str) -> DataFrame:
         .agg(F.first("needed").alias("needed"), F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
         .where("size(keys) >= needed")
     )
-    return ranked.select("id", "weight", F.explode(F.expr("slice(keys, 1, int(size(keys) - needed + 1))")).alias("k")).select("id", "weight", "k.key")
+    return ranked.select("id", "weight", F.size("keys").alias("n_keys"), F.posexplode(F.expr("slice(keys, 1, int(size(keys) - needed + 1))")).alias("rank", "k")).select("id", "weight", "n_keys", "rank", "k.key")
 
 
 def _hub_pairs(postings: DataFrame) -> DataFrame:
@@ -91,12 +92,18 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
-def _pairs_across(postings: DataFrame) -> DataFrame:
-    """The pairs in each list whose components differ, each with a member outside the list's main component."""
+def _pairs_across(postings: DataFrame, percent: int, needed: str) -> DataFrame:
+    """The pairs in each list whose components differ, each with a member outside the list's main component.
+
+    The smaller set of a pair must have ``percent`` of the larger one's size, and the shared
+    key must lie in the prefixes for the ``needed`` common keys, which may depend on both sizes.
+    """
     parts = postings.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    few = postings.join(main, "key").where("component != main.component").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = few.join(postings, "key").where("component != other_component")
+    few = postings.join(main, "key").where("component != main.component").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"), F.col("n_keys").alias("other_keys"), F.col("rank").alias("other_rank"))
+    alike = f"component != other_component AND least(n_shingles, other_size) * 100 >= greatest(n_shingles, other_size) * {percent}"
+    alike += f" AND rank <= n_keys - {needed} AND other_rank <= other_keys - {needed}"
+    pairs = few.join(postings, "key").where(alike)
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
@@ -149,7 +156,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     def placed(rows: DataFrame) -> DataFrame:
         found = rows.join(parts.withColumnRenamed("node", "id"), "id", "left")
-        return found.withColumn("component", F.coalesce("component", "id"))
+        return found.withColumn("component", F.coalesce("component", "id")).join(classes.select("id", "n_shingles"), "id")
 
     lists = stored(placed(postings), "placed-postings")
     sizes = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -157,7 +164,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     crowd = lists.join(sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
     shingles = sets.join(crowd, "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     exact = placed(rare_prefix(shingles, f"ceil(size * {percent} / 100)"))
-    rest = stored(_colliding(_pairs_across(short), signatures).unionByName(_pairs_across(exact)).distinct(), "remaining-pairs")
+    rest = stored(_colliding(_pairs_across(short, percent, str(MATCHES)), signatures).unionByName(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")).distinct(), "remaining-pairs")
     links = links.unionByName(_confirmed(rest, sets, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "first_id")
