@@ -10,6 +10,7 @@ pattern stay JVM-side.  Numbers keep the text they were written with.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -60,19 +61,53 @@ def _kind(v) -> str:
     return "object"
 
 
+class _Text(str):
+    """A piece of finished JSON text."""
+
+
 def _compact(v) -> str:
-    """Compact JSON text of a parsed value, numbers as written."""
-    if isinstance(v, _Number):
-        return v.text
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if v is None:
-        return "null"
-    if isinstance(v, str):
-        return json.dumps(v, ensure_ascii=False)
-    if isinstance(v, list):
-        return "[" + ",".join(_compact(x) for x in v) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.items()) + "}"
+    """Compact JSON text of a parsed value, numbers as written; any depth is fine."""
+    parts, left = [], [v]
+    while left:
+        v = left.pop()
+        if isinstance(v, _Text):
+            parts.append(v)
+        elif isinstance(v, _Number):
+            parts.append(v.text)
+        elif isinstance(v, list):
+            inner = [x for item in v for x in (_Text(","), item)][1:]
+            left += [_Text("]"), *reversed(inner), _Text("[")]
+        elif isinstance(v, dict):
+            inner = [x for k, item in v.items() for x in (_Text(","), k, _Text(":"), item)][1:]
+            left += [_Text("}"), *reversed(inner), _Text("{")]
+        else:
+            parts.append(json.dumps(v, ensure_ascii=False))
+    return "".join(parts)
+
+
+def _parse(body: str):
+    """The value of a JSON text.
+
+    The fast parser gives up on deep nesting.  The one in plain Python then takes over,
+    whose depth is only bounded by the recursion limit.
+    """
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        decoder.parse_object, decoder.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 4 * len(body))
+        try:
+            return decoder.decode(body)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
+def _valid(text: str | None) -> str | None:
+    """``text`` with lone surrogates, which UTF-8 can't hold, as replacement characters."""
+    return text if text is None else re.sub("[\ud800-\udfff]", "\ufffd", text)
 
 
 def _member(obj, key: str) -> tuple:
@@ -82,7 +117,7 @@ def _member(obj, key: str) -> tuple:
     v = obj[key]
     kind = _kind(v)
     if kind == "string":
-        return (kind, v, v, v == "")
+        return (kind, _valid(v), _valid(v), v == "")
     if kind == "number":
         return (kind, v.text, v.text, float(v.text) == 0.0)
     if kind == "boolean":
@@ -90,7 +125,7 @@ def _member(obj, key: str) -> tuple:
         return (kind, text, text, not v)
     if kind == "null":
         return (kind, None, None, True)
-    return (kind, None, _compact(v), False)
+    return (kind, None, _valid(_compact(v)), False)
 
 
 def inspect_body(body: str | None) -> tuple:
@@ -99,8 +134,8 @@ def inspect_body(body: str | None) -> tuple:
         value = {}
     else:
         try:
-            value = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
-        except (ValueError, RecursionError):
+            value = _parse(body)
+        except ValueError:
             return (True,) + (None,) * (2 * len(MEMBER_FIELDS))
     if not isinstance(value, (dict, list)):
         return (True,) + (None,) * (2 * len(MEMBER_FIELDS))

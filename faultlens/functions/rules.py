@@ -39,3 +39,8 @@ def parse_request_id(c: Column) -> Column:
     """The user id a request path names, or null (no digits, out of range)."""
     digits = F.regexp_extract(c, REQUEST_ID_PATTERN, 1)
     return F.when(digits != F.lit(""), digits.try_cast("long"))
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case letter by letter, whatever stands around: capital sigma and dotted I have one form each."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.rules import simple_lower
 from ..functions.time import MICROS_PER_HOUR, seconds_between, utc_day, utc_hour_start, utc_week_monday
 from ..sources.tables import FAILURES_SCHEMA
 
@@ -34,13 +35,14 @@ def count_if(cond: Column) -> Column:
 def distinct_failures(failures: DataFrame, with_count: bool = True) -> DataFrame:
     """One row per failure_id: the copy with the earliest ``ingested_at``.
 
-    Copies sharing id and ingested_at should be identical; if they are not,
-    the smallest copy by the remaining columns in declared order (nulls
-    first) wins, so the pick never depends on scan or shuffle order.  The
-    minimum of a struct led by ``ingested_at`` is an ordinary aggregate, so
-    it combines map-side like a count.
+    Copies sharing id and ingested_at are identical.  The pick is an ordinary
+    aggregate, so it combines map-side like a count.  With the count, whole
+    copies are compared.  Without it, each column is picked on its own, so
+    that columns which a later step doesn't read are never scanned.
     """
     rest = [c for c in FAILURE_COLUMNS if c != "failure_id"]
+    if not with_count:
+        return failures.groupBy("failure_id").agg(*(F.min_by(c, "ingested_at").alias(c) for c in rest))
     order = ["ingested_at"] + [c for c in rest if c != "ingested_at"]
     aggs = [F.min(F.struct(*order)).alias("first")]
     if with_count:
@@ -195,7 +197,7 @@ def uncatalogued_failure_types(failures: DataFrame, catalog: DataFrame) -> DataF
 
 def fold_key(c: Column) -> Column:
     """Strip leading/trailing Unicode white space and lower-case."""
-    return F.lower(F.regexp_replace(c, "^\\p{IsWhite_Space}+|\\p{IsWhite_Space}+$", ""))
+    return simple_lower(F.regexp_replace(c, "^\\p{IsWhite_Space}+|\\p{IsWhite_Space}+$", ""))
 
 
 def near_miss_failure_types(failures: DataFrame, catalog: DataFrame) -> DataFrame:

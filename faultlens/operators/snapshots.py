@@ -10,7 +10,7 @@ Each range reads the last committed snapshot from storage (which also cuts
 the plan lineage), writes the new snapshot to a fresh folder and then commits
 it by writing one small record ``(range_index, last_seq, next_id, path)``.  A
 restarted run reads the highest committed record and continues with the
-range after it, so no change is applied twice or skipped and ids handed out
+first change after its ``last_seq``, so no change is applied twice or skipped and ids handed out
 before the stop are kept.
 """
 
@@ -117,18 +117,16 @@ def apply_in_committed_ranges(
     """Apply ``changes`` range by range under the commit folder ``state``.
 
     Calling it again with the same ``state`` resumes after the last committed
-    range.  ``stop_after`` ends the call after that many newly committed
+    change, also on a longer log.  The changes that remain are cut into
+    ``ranges``.  ``stop_after`` ends the call after that many newly committed
     ranges, as a stopped run would.  Returns the last committed snapshot.
     """
-    plan = seq_ranges(changes, ranges)
     current, counter, done = start_state(users, state, next_id)
-    first = 0 if done is None else done["range_index"] + 1
-    applied = 0
-    for index in range(first, len(plan)):
-        if stop_after is not None and applied >= stop_after:
-            break
-        lo, hi = plan[index]
+    first = 0
+    if done is not None:
+        changes = changes.filter(F.col("seq") > done["last_seq"])
+        first = done["range_index"] + 1
+    for index, (lo, hi) in enumerate(seq_ranges(changes, ranges)[:stop_after], first):
         batch = changes.filter(F.col("seq").between(lo, hi))
         current, counter = commit_changes(current, counter, batch, state, index, hi)
-        applied += 1
     return current

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.rules import is_blank, is_valid_email, parse_request_id
+from ..functions.rules import is_blank, is_valid_email, parse_request_id, simple_lower
 from .numbering import consecutive_numbers
 
 CREATE_OUTCOMES = ("created", "name_required", "email_required", "invalid_email")
@@ -236,7 +236,7 @@ def list_users(users: DataFrame) -> DataFrame:
 def email_domain_counts(users: DataFrame) -> DataFrame:
     """Users per lower-cased domain (text after the last '@'; null without '@')."""
     email = F.col("email")
-    domain = F.when(email.contains("@"), F.lower(F.substring_index(email, "@", -1)))
+    domain = F.when(email.contains("@"), simple_lower(F.substring_index(email, "@", -1)))
     return users.groupBy(domain.alias("domain")).agg(F.count(F.lit(1)).cast("long").alias("user_count"))
 
 
@@ -246,7 +246,7 @@ def duplicate_user_emails(users: DataFrame) -> DataFrame:
     Groups are filtered on a count first, so only ids of repeated keys are
     collected; the largest list is bounded by the most repeated address.
     """
-    keyed = users.select(F.lower("email").alias("email_key"), "id")
+    keyed = users.select(simple_lower(F.col("email")).alias("email_key"), "id")
     counts = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("user_count")).filter(F.col("user_count") >= 2)
     shared = keyed.join(counts.select("email_key"), "email_key", "left_semi")
     return shared.groupBy("email_key").agg(

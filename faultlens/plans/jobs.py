@@ -362,22 +362,25 @@ def hot_user_requests(spark: SparkSession, base: str) -> DataFrame:
     return us.hot_user_requests(_changes(spark, base))
 
 
-def user_changes_resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the change log in committed seq ranges into a fresh state folder."""
+def user_changes_resume_after_stop(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Merge the change log in committed seq ranges; an existing ``state`` folder is continued."""
     from ..operators.snapshots import apply_in_committed_ranges
 
-    state = job_dir(spark, "user_ranges")
-    return apply_in_committed_ranges(_users(spark, base), _changes(spark, base), state)
+    return apply_in_committed_ranges(_users(spark, base), _changes(spark, base), state or job_dir(spark, "user_ranges"))
 
 
 # --- streams ------------------------------------------------------------------
 
 
 def _stream(spark: SparkSession, base: str, table: str, schema) -> DataFrame:
-    """Stream the files of ``table`` from the folder ``base``."""
+    """Stream ``table`` from the folder ``base``, be it one file or a folder of part files."""
     from ..streaming.live import read_stream
 
-    return read_stream(spark, base, schema, file_glob=f"{table}.parquet")
+    path = f"{base}/{table}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if any(f.endswith(f"/{table}.parquet") for f in files):  # a stream's path must be a folder
+        return read_stream(spark, base, schema, file_glob=f"{table}.parquet")
+    return read_stream(spark, path, schema)
 
 
 def streaming_fault_profiles(spark: SparkSession, base: str) -> DataFrame:

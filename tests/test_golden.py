@@ -10,9 +10,18 @@ from pyspark.sql import Row
 from faultlens.operators import golden as go
 from faultlens.operators import samples as sa
 from faultlens.sources import golden_io
-from faultlens.sources.catalog import check_fault_catalog, default_fault_catalog
+from faultlens.sources.catalog import check_fault_catalog, make_fault_catalog
 from faultlens.sources.tables import FAILURES_SCHEMA, LOG_CHUNKS_SCHEMA, conform_schema
 
+#: A recipe for each failure type, by the stage it aims at.
+STAGES = {
+    "build": ["Dependency Error", "Build Failure", "Security Scan Failure", "Configuration Error"],
+    "test": ["Test Failure", "Resource Exhaustion", "Timeout"],
+    "deploy": ["Network Error", "Permission Error", "Deployment Failure"],
+}
+RECIPES = [(kind, ["app.py"], stage, f"Cause a {kind}.") for stage, kinds in STAGES.items() for kind in kinds]
+
+
 
 def failures_of(spark, rows):
     cols = [f.name for f in FAILURES_SCHEMA.fields]
@@ -50,7 +59,7 @@ def test_truncation_counts_code_points(spark):
 
 
 def test_golden_numbering_samples_and_unknown_types(spark):
-    catalog = default_fault_catalog(spark)
+    catalog = make_fault_catalog(spark, RECIPES)
     rows = [_f(i, "Timeout", "test") for i in range(3)] + [_f(10 + i, "Flaky Runner") for i in range(5)]
     rows += [_f(20, "Build Failure", None, None), _f(21, None), _f(22, "timeout ")]
     chunks = chunks_of(spark, [(1, None, "a", "A", None), (2, None, "b", "B", None)])
@@ -64,14 +73,14 @@ def test_golden_numbering_samples_and_unknown_types(spark):
 
 
 def test_empty_pool_gives_empty_sample(spark):
-    catalog = default_fault_catalog(spark)
+    catalog = make_fault_catalog(spark, RECIPES)
     chunks = chunks_of(spark, [(1, None, None, None, None), (2, None, None, "", None)])
     out = go.golden_dataset(failures_of(spark, [_f(1, "Timeout")]), chunks, catalog).collect()
     assert [r.original_error_sample for r in out] == [""]
 
 
 def test_no_catalogued_failures_gives_no_rows(spark):
-    catalog = default_fault_catalog(spark)
+    catalog = make_fault_catalog(spark, RECIPES)
     chunks = chunks_of(spark, [(1, None, None, "x", None)])
     out = go.golden_dataset(failures_of(spark, [_f(1, "Unknown")]), chunks, catalog)
     assert out.count() == 0
@@ -87,7 +96,7 @@ def test_fault_ids_widen_past_four_digits(spark):
 def test_catalog_with_repeated_type_is_rejected(spark):
     entries = [("Timeout", ["a"], "p", "test"), ("Timeout", ["b"], "q", "test")]
     with pytest.raises(Exception, match="repeated or null failure_type"):
-        default_fault_catalog(spark, entries).collect()
+        make_fault_catalog(spark, entries).collect()
 
 
 def test_missing_declared_column_fails(spark):
@@ -102,7 +111,7 @@ def test_unreadable_values_become_null(spark):
 
 
 def test_json_round_trip_replaces_folder(spark, scratch):
-    catalog = default_fault_catalog(spark)
+    catalog = make_fault_catalog(spark, RECIPES)
     chunks = chunks_of(spark, [(1, None, None, "line one\nline é two", None)])
     first = go.golden_dataset(failures_of(spark, [_f(1, "Timeout"), _f(2, "Timeout"), _f(3, "Network Error")]), chunks, catalog)
     out = f"{scratch}/golden"
@@ -130,6 +139,6 @@ def test_an_empty_golden_list_reads_back_empty(spark, scratch):
 
 def test_check_passes_a_clean_catalog(spark):
     entries = [("Timeout", ["a", "b"], "p", "test"), ("timeout", ["c"], "q", "test")]
-    rows = check_fault_catalog(default_fault_catalog(spark, entries)).orderBy("failure_type").collect()
+    rows = check_fault_catalog(make_fault_catalog(spark, entries)).orderBy("failure_type").collect()
     assert [r.failure_type for r in rows] == ["Timeout", "timeout"]
     assert rows[0].target_files == ["a", "b"]

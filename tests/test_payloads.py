@@ -83,3 +83,15 @@ def test_duplicate_bodies_count_sends_and_created_users(spark):
         for r in pa.payload_duplicate_bodies(pa.payload_outcomes(df, keep_body=True)).collect()
     }
     assert got == {(3, 3, 1, 7, len(ok)), (2, 0, 2, 6, len(bad))}
+
+
+def test_deep_and_odd_bodies_get_one_row_each():
+    """Made-up bodies: nesting beyond any parser's stack, and half of a surrogate pair."""
+    from faultlens.functions.payload_json import inspect_body
+
+    for depth in (600, 20_000, 200_000):
+        nested = "[" * depth + "]" * depth
+        assert inspect_body('{"name":' + nested + "}")[:4] == (False, "array", None, nested)
+        assert inspect_body('{"other":' + nested + ',"name":"a"}')[:3] == (False, "string", "a")
+        assert inspect_body(nested[:-1])[0] is True
+    assert inspect_body('{"name":"\\ud800"}')[2] == "�"

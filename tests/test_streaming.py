@@ -14,7 +14,7 @@ from faultlens.operators import payloads as pa
 from faultlens.operators import profiles as pr
 from faultlens.operators import users as us
 from faultlens.operators.failures import FAILURE_COLUMNS, distinct_failures
-from faultlens.sources.catalog import default_fault_catalog
+from faultlens.sources.catalog import make_fault_catalog
 from faultlens.sources.tables import FAILURES_SCHEMA, USER_CHANGES_SCHEMA, USER_PAYLOADS_SCHEMA, read_log_chunks
 from faultlens.streaming import live
 from oracle_compare import same_rows
@@ -124,7 +124,7 @@ def test_payload_stream_emits_one_outcome_per_body(spark, data_dir, scratch):
 def test_golden_stream_republishes_the_whole_list(spark, data_dir, scratch):
     every, incoming = staged(f"{data_dir}/sf0.001/failures.parquet", scratch)
     chunks = read_log_chunks(spark, f"{data_dir}/sf0.001/log_chunks.parquet")
-    catalog = default_fault_catalog(spark, spark.read.parquet(f"{data_dir}/sf0.001/fault_catalog.parquet").collect())
+    catalog = make_fault_catalog(spark, spark.read.parquet(f"{data_dir}/sf0.001/fault_catalog.parquet").collect())
     out, ckpt = f"{scratch}/golden", f"{scratch}/ckpt"
     stream = lambda: live.read_stream(spark, str(incoming), FAILURES_SCHEMA, max_files_per_trigger=1)
     live.stream_golden_dataset(stream(), chunks, catalog, out, ckpt)
@@ -167,3 +167,12 @@ def test_watermark_drops_records_for_closed_windows(spark, scratch):
     assert got[base] == 2
     assert got[base + dt.timedelta(hours=10)] == 2
     assert sorted(got) == [base, base + dt.timedelta(hours=10)]  # the 02:00 window is still open
+
+
+def test_streams_read_tables_of_one_or_many_files(spark, data_dir, scratch):
+    from faultlens.plans import jobs
+
+    whole = spark.read.parquet(f"{data_dir}/sf0.001/failures.parquet")
+    whole.repartition(3).write.parquet(f"{scratch}/failures.parquet")
+    for folder in (scratch, f"{data_dir}/sf0.001"):
+        assert jobs.streaming_distinct_failures(spark, folder).count() == whole.select("failure_id").distinct().count()

@@ -109,13 +109,14 @@ def test_resume_after_stop_matches_one_pass(spark, scratch):
     changes = changes_of(spark, rows)
     expected = sorted(tuple(r) for r in us.user_snapshot_after_changes(users, changes).collect())
     state = f"{scratch}/state"
-    sn.apply_in_committed_ranges(users, changes, state, ranges=5, stop_after=2)
-    assert sn.last_commit(spark, state)["range_index"] == 1
-    final = sn.apply_in_committed_ranges(users, changes, state, ranges=5)
+    # The first run sees only the log so far and stops early; the next ones cut the rest differently.
+    sn.apply_in_committed_ranges(users, changes.where("seq <= 25"), state, ranges=5, stop_after=2)
+    assert sn.last_commit(spark, state)["last_seq"] == 10
+    sn.apply_in_committed_ranges(users, changes.where("seq <= 25"), state, ranges=2)
+    final = sn.apply_in_committed_ranges(users, changes, state, ranges=3)
     assert sorted(tuple(r) for r in final.collect()) == expected
-    assert sn.last_commit(spark, state)["range_index"] == 4
     # Running again applies nothing twice.
-    again = sn.apply_in_committed_ranges(users, changes, state, ranges=5)
+    again = sn.apply_in_committed_ranges(users, changes, state, ranges=8)
     assert sorted(tuple(r) for r in again.collect()) == expected
 
 
