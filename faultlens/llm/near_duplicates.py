@@ -8,7 +8,8 @@
    occur once can't match and are skipped.
 3. In each posting list, every class is compared with the list's hub, the class whose
    values are the most common ones.  Collisions are counted over the whole signatures, and
-   pairs above the match threshold are confirmed on the full shingle sets.
+   pairs above the match threshold are confirmed on the full shingle sets.  A class that
+   narrowly misses its hub is compared with some of the classes linked to that hub.
 4. Classes of one list that are still in different components are then compared with each
    other.  Members of long lists go by the rarest shingles of their full sets instead,
    which is exact and leaves out documents that merely share a common passage.
@@ -32,6 +33,7 @@ from faultlens.llm.text_hashes import byte_blocks, minhash_signatures, shingle_s
 COORDINATES = 32
 MATCHES = 17  # a pair at the similarity threshold agrees in fewer with a chance of about 3 in a million
 LONG_LIST = 16
+DEPUTIES = 64
 
 
 def _fingerprints(width: int):
@@ -86,10 +88,22 @@ def rare_prefix(postings: DataFrame, needed: str) -> DataFrame:
 
 
 def _hub_pairs(postings: DataFrame) -> DataFrame:
-    """Each id with the hub of every list that it is in."""
+    """Each id ``a`` with the hub ``b`` of every list that it is in."""
     hubs = postings.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = postings.join(hubs, "key").where("id != hub.id")
-    return pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+    return postings.join(hubs, "key").where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+
+
+def _deputy_pairs(near: DataFrame, links: DataFrame, parts: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each id that collides with a hub of another component, with up to DEPUTIES ids linked to that hub.
+
+    The deputies are those with the most common values.  This only joins most groups early;
+    whatever stays apart is still compared in full.
+    """
+    own, other = (parts.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")) for side in ("a", "b"))
+    missed = near.join(other, "b").join(own, "a", "left").where("coalesce(part_a, a) != part_b").groupBy("a", "part_b").agg(F.max("b").alias("b"))
+    weights = postings.where("rank = 0").select(F.col("id").alias("a"), "weight")
+    deputies = links.join(weights, "a").groupBy("b", F.pmod(F.xxhash64("a"), F.lit(DEPUTIES)).alias("part")).agg(F.max(F.struct("weight", "a")).alias("deputy"))
+    return missed.join(deputies, "b").select("a", F.col("deputy.a").alias("b")).distinct()
 
 
 def _pairs_across(postings: DataFrame, percent: int, needed: str) -> DataFrame:
@@ -151,7 +165,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sets = stored(chosen.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
 
     signatures = classes.select("id", "signature")
-    links = stored(_confirmed(_colliding(_hub_pairs(postings), signatures), sets, percent), "hub-links")
+    near = stored(_colliding(_hub_pairs(postings), signatures), "hub-collisions")
+    links = stored(_confirmed(near, sets, percent), "hub-links")
+    parts = connected_components(links)
+    deputies = _deputy_pairs(near, links, parts, postings)
+    more = stored(_confirmed(_colliding(deputies, signatures), sets, percent), "deputy-links")
+    links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     parts = connected_components(links)
 
     def placed(rows: DataFrame) -> DataFrame:
