@@ -3,15 +3,15 @@
 The table is Parquet, partitioned by ``day`` (UTC date of ``occurred_at``).
 A batch is merged by failure_id: a new id is inserted, and a stored row is
 replaced only by a copy that arrived earlier.  Only the day partitions a
-batch touches are read and rewritten (dynamic partition overwrite), so the
-cost of a merge follows the batch, not the table.  The merge keeps the copy
+batch touches are rewritten (dynamic partition overwrite); of the others,
+only the ids are read.  The merge keeps the copy
 with the earliest ``ingested_at``, which makes it idempotent and
 independent of batch order: merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
@@ -29,42 +29,60 @@ def _table_exists(df_reader, path: str) -> bool:
         raise
 
 
+def _in_days(days: list) -> Column:
+    """Whether ``day`` is one of ``days``; a null among them matches rows without a day."""
+    known = F.col("day").isin([d for d in days if d is not None])
+    return known | F.col("day").isNull() if None in days else known
+
+
 def merge_batch(batch: DataFrame, table: str) -> None:
-    """Merge one batch of failure rows into the curated table at ``table``."""
+    """Merge one batch of failure rows into the curated table at ``table``.
+
+    A merge that was stopped is repaired by merging the same batch again.
+    """
     spark = batch.sparkSession
-    firsts = distinct_failures(batch, with_count=False).withColumn("day", utc_day(F.col("occurred_at")))
+    day = utc_day(F.col("occurred_at"))
+    arrived = job_dir(spark, "curated-batch")
+    distinct_failures(batch, with_count=False).withColumn("day", day).write.parquet(arrived)
+    candidates = firsts = spark.read.parquet(arrived)
+    days = []
     if _table_exists(spark.read, table):
-        # The touched days are a calendar-bounded list; naming them as a
-        # literal IN filter guarantees the scan reads only their partitions.
-        days = [r["day"] for r in firsts.select("day").distinct().collect()]
+        stored = spark.read.parquet(table)
+        # An earlier copy may name another day, so the days that hold the batch's ids count too.
+        held = stored.join(firsts.select("failure_id"), "failure_id", "left_semi").select("day")
+        days = [r["day"] for r in firsts.select("day").union(held).distinct().collect()]
         if not days:
             return
-        stored = spark.read.parquet(table).filter(F.col("day").isin(days))
-        candidates = stored.unionByName(firsts.select(*stored.columns))
-    else:
-        candidates = firsts
-    merged = distinct_failures(candidates.drop("day"), with_count=False).withColumn(
-        "day", utc_day(F.col("occurred_at"))
-    )
+        candidates = stored.where(_in_days(days)).unionByName(firsts)
     # Stage the merged partitions first: the table is never read and
-    # overwritten by the same job, and a stopped merge is simply rerun.
+    # overwritten by the same job.
     staging = job_dir(spark, "curated-staging")
-    merged.write.mode("overwrite").parquet(staging)
+    distinct_failures(candidates, with_count=False).withColumn("day", day).write.parquet(staging)
     staged = spark.read.parquet(staging)
     (
-        staged.repartition("day")
+        staged.hint("rebalance", "day")  # a large day is split over several writers
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
     )
+    # A day whose last row has moved away gets no rows above, so its old file would stay.
+    filled = {r["day"] for r in staged.select("day").distinct().collect()}
+    for left in set(days) - filled:
+        part = "__HIVE_DEFAULT_PARTITION__" if left is None else left.isoformat()
+        staged.where("false").drop("day").write.mode("overwrite").parquet(f"{table}/day={part}")
 
 
 def arrival_batches(failures: DataFrame) -> list[DataFrame]:
-    """Cut the failure table into batches by UTC calendar month of ``ingested_at``."""
-    month = F.date_trunc("month", F.col("ingested_at"))
-    months = sorted(r[0] for r in failures.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    return [failures.filter(month == F.lit(m)) for m in months]
+    """Cut the failure table into batches by calendar month of ``ingested_at``.
+
+    A row without ``ingested_at`` has no place in the order of arrival and is an error.
+    """
+    arrived = F.col("ingested_at")
+    months = [r[0] for r in failures.select(F.date_trunc("month", arrived)).distinct().collect()]
+    if None in months:
+        raise ValueError("some failures have no ingested_at; quarantine them before the merge")
+    return [failures.where((arrived >= F.lit(m)) & (arrived < F.lit(m) + F.expr("INTERVAL 1 MONTH"))) for m in sorted(months)]
 
 
 def merge_in_arrival_batches(failures: DataFrame, table: str) -> None:
