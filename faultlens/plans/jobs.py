@@ -306,7 +306,10 @@ def users_created_from_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_users(spark: SparkSession, base: str) -> DataFrame:
-    return us.list_users(_users(spark, base))
+    """Write all users in id order and return the export as read back."""
+    export = job_dir(spark, "users-export")
+    us.list_users(_users(spark, base)).orderBy("id").write.parquet(export)
+    return spark.read.parquet(export)
 
 
 def email_domain_counts(spark: SparkSession, base: str) -> DataFrame:
