@@ -30,12 +30,17 @@ def log_category_language_counts(chunks: DataFrame) -> DataFrame:
 
 
 def duplicate_log_excerpts(chunks: DataFrame) -> DataFrame:
-    """Texts held by two or more chunks, compared exactly, with their ids."""
-    groups = drop_empty_chunks(chunks.select("chunk_id", "error_chunk")).groupBy("error_chunk").agg(
-        F.count(F.lit(1)).cast("long").alias("copy_count"),
+    """Texts held by two or more chunks, compared exactly, with their ids.
+
+    Texts are first counted by their SHA-256, so only repeated ones are shuffled.
+    """
+    texts = drop_empty_chunks(chunks.select("chunk_id", "error_chunk")).withColumn("digest", F.sha2("error_chunk", 256))
+    repeated = texts.groupBy("digest").agg(F.count(F.lit(1)).cast("long").alias("copy_count")).where("copy_count >= 2")
+    groups = texts.join(repeated, "digest").groupBy("digest", "copy_count").agg(
+        F.first("error_chunk").alias("error_chunk"),
         F.sort_array(F.collect_list("chunk_id")).alias("chunk_ids"),
     )
-    return groups.filter(F.col("copy_count") >= 2)
+    return groups.select("error_chunk", "copy_count", "chunk_ids")
 
 
 def log_chunk_length_stats(chunks: DataFrame) -> DataFrame:
