@@ -81,6 +81,6 @@ def failure_type_from_message(distinct_failures: DataFrame, catalog: DataFrame,
     predicted_type (always a catalog type seen in training).
     """
     known = distinct_failures.filter(F.col("error_message").isNotNull()).join(
-        F.broadcast(catalog.select("failure_type")), "failure_type", "left_semi"
+        catalog.select("failure_type"), "failure_type", "left_semi"
     )
     return _fit_and_label(known, "failure_id", F.col("error_message"), "failure_type", "predicted_type", holdout_mod)

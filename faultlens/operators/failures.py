@@ -57,7 +57,7 @@ def distinct_failures(failures: DataFrame, with_count: bool = True) -> DataFrame
 def catalog_flag(df: DataFrame, catalog: DataFrame, out_col: str = "catalogued") -> DataFrame:
     """Add a boolean: the row's failure_type is exactly a catalog key."""
     keys = catalog.select("failure_type").distinct().withColumn(out_col, F.lit(True))
-    return df.join(F.broadcast(keys), "failure_type", "left").withColumn(
+    return df.join(keys, "failure_type", "left").withColumn(
         out_col, F.coalesce(F.col(out_col), F.lit(False))
     )
 
@@ -188,7 +188,7 @@ def split_quarantine(failures: DataFrame, catalog: DataFrame, accepted_path: str
 
 def uncatalogued_failure_types(failures: DataFrame, catalog: DataFrame) -> DataFrame:
     profiles = failures.groupBy("failure_type", "failure_stage", "severity").agg(count_rows().alias("n"))
-    unknown = profiles.join(F.broadcast(catalog.select("failure_type")), "failure_type", "left_anti")
+    unknown = profiles.join(catalog.select("failure_type"), "failure_type", "left_anti")
     return unknown.groupBy("failure_type").agg(
         F.sum("n").cast("long").alias("row_count"),
         count_rows().cast("long").alias("profile_count"),
@@ -205,9 +205,9 @@ def near_miss_failure_types(failures: DataFrame, catalog: DataFrame) -> DataFram
     per_type = failures.filter(F.col("failure_type").isNotNull()).groupBy("failure_type").agg(
         count_rows().cast("long").alias("row_count")
     )
-    misses = per_type.join(F.broadcast(keys), "failure_type", "left_anti").withColumn("_fold", fold_key(F.col("failure_type")))
+    misses = per_type.join(keys, "failure_type", "left_anti").withColumn("_fold", fold_key(F.col("failure_type")))
     folded = keys.select(F.col("failure_type").alias("catalog_type"), fold_key(F.col("failure_type")).alias("_fold"))
-    return misses.join(F.broadcast(folded), "_fold", "inner").select("failure_type", "catalog_type", "row_count")
+    return misses.join(folded, "_fold", "inner").select("failure_type", "catalog_type", "row_count")
 
 
 def ci_tool_stage_share(failures: DataFrame) -> DataFrame:

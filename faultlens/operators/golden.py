@@ -1,7 +1,7 @@
 """The golden fault list: ranked catalogued profiles with recipes and samples.
 
 Plan shape: one partial + final aggregation of the failures on the three
-profile keys, a broadcast join with the ten-row catalog (which also drops
+profile keys, a join with the small fault catalog (which also drops
 uncatalogued and null types), a ranking window over the aggregated profiles,
 and a broadcast join with the sample pool, which holds at most ``limit`` rows.
 No row of the failure table ever reaches the driver.
@@ -38,13 +38,13 @@ def profile_counts(failures: DataFrame) -> DataFrame:
 def attach_recipes(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Inner join with the catalog on the exact failure type.
 
-    The catalog is a dimension of one row per fault type (checked unique), so
-    broadcasting it is bounded by the number of recipes, not by the data.
+    The catalog is a dimension of one row per fault type (checked unique).
+    Spark broadcasts it if its size allows.
     Null and uncatalogued types find no partner and drop out here, before any
     numbering.
     """
     recipes = catalog.select("failure_type", "target_files", "mutation_prompt", "pipeline_stage_override")
-    return profiles.join(F.broadcast(recipes), "failure_type", "inner")
+    return profiles.join(recipes, "failure_type", "inner")
 
 
 def number_faults(profiles: DataFrame) -> DataFrame:
@@ -121,10 +121,10 @@ def golden_fault_count(failures: DataFrame, catalog: DataFrame) -> DataFrame:
     """Faults the golden list holds and the failure rows behind them.
 
     Equivalent to counting the golden rows, without building samples: a
-    left-semi broadcast join keeps catalogued rows, one aggregation counts the
+    left-semi join keeps catalogued rows, one aggregation counts the
     distinct profile keys and the rows.
     """
-    kept = failures.select(*PROFILE_KEYS).join(F.broadcast(catalog.select("failure_type")), "failure_type", "left_semi")
+    kept = failures.select(*PROFILE_KEYS).join(catalog.select("failure_type"), "failure_type", "left_semi")
     per_profile = profile_counts(kept)
     return per_profile.agg(
         F.count(F.lit(1)).cast("long").alias("fault_count"),
