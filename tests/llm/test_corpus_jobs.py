@@ -35,6 +35,32 @@ def test_near_duplicates_form_groups(documents):
     assert sorted(r["doc_id"] if r["doc_id"] is not None else -1 for r in near_duplicates.first_of_each_group(documents).collect()) == [-1, 0, *range(3, 10)]
 
 
+def brute_force_groups(texts: dict[int, str], width: int, percent: int) -> dict[int, int]:
+    """The smallest id reachable from each id, by comparing all pairs."""
+    sets = {i: {tuple(w[k : k + width]) for k in range(len(w) - width + 1)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    group = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
+def test_groups_of_borderline_copies_equal_brute_force(spark):
+    random_, base, texts = random.Random(11), prose(30, 150).split(), {}
+    for i in range(150):  # copies with up to eight words changed, from a few places so that some changes agree
+        copy = list(base)
+        for at in random_.sample(range(5, 145, 10), random_.randint(1, 8)):
+            copy[at] = random_.choice(("red", "blue"))
+        texts[i] = " ".join(copy)
+    texts |= {i: " ".join(base[:60]) + " " + prose(i, 90) for i in range(150, 180)}  # these share a passage only
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=3, percent=85)
+    want = brute_force_groups(texts, 3, 85)
+    assert 30 < len(set(want.values())) < 170
+    assert {r["id"]: r["component"] for r in found.collect()} == want
+
+
 def test_token_counts_equal_the_tokenizer(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
