@@ -10,6 +10,8 @@ back, so the returned frame is what a downstream consumer would see.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import failures as fa
@@ -32,6 +34,8 @@ from ..sources.tables import (
     table_path,
 )
 
+log = logging.getLogger(__name__)
+
 
 def _failures(spark: SparkSession, base: str) -> DataFrame:
     return read_failures(spark, table_path(base, "failures"))
@@ -96,12 +100,16 @@ def keyword_samples_full(spark: SparkSession, base: str) -> DataFrame:
 
 
 def golden_dataset(spark: SparkSession, base: str) -> DataFrame:
-    return go.golden_dataset(_failures(spark, base), _chunks(spark, base), _catalog(spark, base))
+    """Publish the golden list to a fresh folder, log its fault count and return the written rows."""
+    out = job_dir(spark, "golden") + "/golden_dataset"
+    log.info("%d faults written to %s", publish_golden(spark, base, out), out)
+    return golden_io.read_golden(spark, out)
 
 
 def publish_golden(spark: SparkSession, base: str, out_path: str) -> int:
     """Write the golden list as one JSON Lines file at ``out_path``; return the fault count."""
-    return golden_io.write_golden(golden_dataset(spark, base), out_path)
+    golden = go.golden_dataset(_failures(spark, base), _chunks(spark, base), _catalog(spark, base))
+    return golden_io.write_golden(golden, out_path)
 
 
 def read_golden_dataset(spark: SparkSession, base: str) -> DataFrame:
