@@ -136,3 +136,12 @@ def test_duplicate_emails_ignore_case(spark):
     users = users_of(spark, [(1, "a", "X@Y.io"), (2, "b", "x@y.io"), (3, "c", "z@y.io")])
     out = [(r.email_key, r.user_count, r.user_ids) for r in us.duplicate_user_emails(users).collect()]
     assert out == [("x@y.io", 2, [1, 2])]
+
+
+def test_sparse_ids_are_numbered_without_gaps(spark):
+    from faultlens.operators.numbering import consecutive_numbers
+
+    ids = [-(2**62), -5, 0, 3, 2**21, 2**41 + 7, 2**61, 2**62]
+    rows = spark.createDataFrame([(i,) for i in reversed(ids)], "id long")
+    got = consecutive_numbers(rows, "id", "n").orderBy("id").collect()
+    assert [(r.id, r.n) for r in got] == list(zip(ids, range(1, 9)))
