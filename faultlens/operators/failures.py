@@ -174,16 +174,13 @@ def failure_quarantine(failures: DataFrame, catalog: DataFrame) -> DataFrame:
     return checked.filter(F.size("reasons") > 0).select("failure_id", "ingested_at", "reasons")
 
 
-def split_quarantine(failures: DataFrame, catalog: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write passing rows to ``accepted_path`` and failing rows with reasons to
-    ``quarantine_path``; every input row lands in exactly one of them.
+def split_quarantine(failures: DataFrame, catalog: DataFrame, path: str) -> None:
+    """Write every row with its reasons to a new table at ``path``, partitioned by ``accepted``.
 
-    The checked rows are written once to the accepted/quarantine folders from
-    one checkpointed frame, so the rule is evaluated once per row.
+    Rows without a reason are accepted.  One pass writes both parts.
     """
-    checked = quarantine_reasons(failures, catalog).checkpoint()
-    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(accepted_path)
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked = quarantine_reasons(failures, catalog).withColumn("accepted", F.size("reasons") == 0)
+    checked.write.partitionBy("accepted").parquet(path)
 
 
 def uncatalogued_failure_types(failures: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -374,3 +371,77 @@ def frequent_error_messages(failures: DataFrame, min_share: float = 0.005) -> Da
     return exact.filter(F.col("_c") >= F.lit(min_share) * F.col("_n")).select(
         "error_message", F.col("_c").cast("double").alias("estimated_count")
     )
+
+
+def error_signature(message: Column) -> Column:
+    """The first line of a message with every number as 0 and every run of white space as one space."""
+    line = F.regexp_replace(F.substring_index(message, "\n", 1), "[0-9]+", "0")
+    return F.trim(F.regexp_replace(line, "[\\t\\x0B-\\x0D ]+", " "))
+
+
+def error_signatures(failures: DataFrame) -> DataFrame:
+    """Distinct failures per signature of their message.
+
+    Messages are cut to their signatures before copies are removed, so stack traces aren't shuffled.
+    """
+    signed = failures.withColumn("error_message", error_signature(F.col("error_message")))
+    known = distinct_failures(signed, with_count=False).filter(F.col("error_message").isNotNull())
+    return known.groupBy(F.col("error_message").alias("signature")).agg(
+        count_rows().alias("failure_count"),
+        F.count_distinct("repository").alias("repository_count"),
+        F.min("occurred_at").alias("first_seen"),
+        F.max("occurred_at").alias("last_seen"),
+        F.sort_array(F.collect_set("failure_type")).alias("failure_types"),
+    )
+
+
+def failure_surges(distinct: DataFrame, deviations: int = 3, hours: int = 168) -> DataFrame:
+    """Hours in which a failure type is more than ``deviations`` standard deviations above its
+    mean over the ``hours`` before.
+
+    Both sides are multiplied by ``hours`` and squared, so that the limit is compared in whole numbers.
+    """
+    per_hour = distinct.groupBy("failure_type", utc_hour_start(F.col("occurred_at")).alias("hour_start")).agg(
+        count_rows().alias("failure_count"), F.count_distinct("repository").alias("repository_count")
+    )
+    per_hour = per_hour.withColumn("hour", F.expr(f"unix_micros(hour_start) div {MICROS_PER_HOUR}"))
+    before = Window.partitionBy("failure_type").orderBy("hour").rangeBetween(-hours, -1)
+    n = F.col("failure_count").cast("decimal(18,0)")
+    sums = per_hour.select(
+        "*",
+        F.coalesce(F.sum("failure_count").over(before), F.lit(0)).cast("decimal(18,0)").alias("total"),
+        F.coalesce(F.sum(n * n).over(before), F.lit(0)).cast("decimal(34,0)").alias("squares"),
+    )
+    above = (n * hours - F.col("total")).cast("decimal(18,0)")
+    spread = F.col("squares") * hours - F.col("total") * F.col("total")
+    first = per_hour.agg(F.min("hour")).scalar()
+    surge = (F.col("hour") >= first + hours) & (above > 0) & (above * above > spread * deviations**2)
+    return sums.filter(surge).select(
+        "failure_type",
+        "hour_start",
+        "failure_count",
+        (F.col("total").cast("double") / hours).alias("baseline_mean"),
+        "repository_count",
+    )
+
+
+def failure_type_normalisation_map(failures: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The catalogued type of every stored failure type, by the first rule that finds one.
+
+    ``exact`` compares the texts, ``folded`` ignores case and outer white space, and ``alias``
+    goes over one alias, folded as well.  All joins are between distinct types.
+    """
+    stored = failures.filter(F.col("failure_type").isNotNull()).groupBy("failure_type").agg(count_rows().alias("row_count"))
+    exact = catalog.select("failure_type", F.col("failure_type").alias("exact")).distinct()
+    folded = catalog.groupBy(fold_key(F.col("failure_type")).alias("fold")).agg(F.min("failure_type").alias("folded"))
+    named = aliases.select(fold_key(F.col("alias")).alias("alias_fold"), fold_key(F.col("failure_type")).alias("fold"))
+    named = named.join(folded, "fold").groupBy(F.col("alias_fold").alias("fold")).agg(F.min("folded").alias("named"))
+    found = (
+        stored.withColumn("fold", fold_key(F.col("failure_type")))
+        .join(exact, "failure_type", "left")
+        .join(folded, "fold", "left")
+        .join(named, "fold", "left")
+    )
+    rule = F.when(F.col("exact").isNotNull(), "exact").when(F.col("folded").isNotNull(), "folded")
+    rule = rule.when(F.col("named").isNotNull(), "alias").otherwise("none")
+    return found.select("failure_type", F.coalesce("exact", "folded", "named").alias("normalised_type"), rule.alias("rule"), "row_count")

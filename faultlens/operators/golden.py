@@ -168,3 +168,41 @@ def catalog_coverage(failures: DataFrame, numbered_golden: DataFrame, catalog: D
             "best_fault_id",
         )
     )
+
+
+def golden_dataset_changes(failures: DataFrame, chunks: DataFrame, catalog: DataFrame, cutoff: str) -> DataFrame:
+    """Each fault of the golden list next to the same fault in the list as it was at ``cutoff``.
+
+    ``cutoff`` is a time stamp with its zone; the old list holds the failures that had arrived
+    before it.  Both lists come from one aggregation of the failures.
+    """
+    early = F.when(F.col("ingested_at") < F.lit(cutoff).cast("timestamp"), F.lit(1))
+    counts = failures.groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("occurrence_count"), F.count(early).alias("early_count"))
+    pool = error_sample_pool(chunks)
+    new = golden_from_profiles(counts.drop("early_count"), pool, catalog)
+    before = counts.where("early_count > 0").select(*PROFILE_KEYS, F.col("early_count").alias("occurrence_count"))
+    old = golden_from_profiles(before, pool, catalog).select(
+        F.col("fault_category").alias("old_category"),
+        F.col("pipeline_stage").alias("old_stage"),
+        F.col("severity").alias("old_severity"),
+        F.col("fault_id").alias("old_fault_id"),
+        F.col("occurrence_count").alias("old_occurrence_count"),
+        F.col("original_error_sample").alias("old_sample"),
+    )
+    same = (
+        F.col("fault_category").eqNullSafe(F.col("old_category"))
+        & F.col("pipeline_stage").eqNullSafe(F.col("old_stage"))
+        & F.col("severity").eqNullSafe(F.col("old_severity"))
+    )
+    change = F.when(F.col("old_fault_id").isNull(), "added").when(F.col("fault_id") != F.col("old_fault_id"), "renumbered")
+    return new.join(old, same, "left").select(
+        "fault_id",
+        "fault_category",
+        "pipeline_stage",
+        "severity",
+        "occurrence_count",
+        "old_fault_id",
+        "old_occurrence_count",
+        change.otherwise("kept").alias("change"),
+        F.coalesce(F.col("original_error_sample") != F.col("old_sample"), F.lit(False)).alias("sample_changed"),
+    )

@@ -69,6 +69,14 @@ def last_commit(spark: SparkSession, state: str) -> dict | None:
     return row[0].asDict() if row else None
 
 
+def write_commit(
+    spark: SparkSession, state: str, index: int, path: str, last_seq: int | None = None, next_id: int | None = None
+) -> None:
+    """Put the data written at ``path`` in force as number ``index`` under ``state``."""
+    record = spark.createDataFrame([(index, last_seq, next_id, path)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("overwrite").json(f"{state}/commits/{index:06d}")
+
+
 def seq_ranges(changes: DataFrame, ranges: int) -> list[tuple[int, int]]:
     """Cut the seq span of ``changes`` into ``ranges`` consecutive, equal-width ranges."""
     lo, hi = changes.agg(F.min("seq"), F.max("seq")).first()
@@ -101,8 +109,7 @@ def commit_changes(
     path = f"{state}/snapshots/{index:06d}-{uuid.uuid4().hex}"
     _write_users(us.user_snapshot_after_changes(current, batch, counter), path)
     counter = us.next_user_id_after_changes(current, batch, counter).first()["next_id"]
-    record = spark.createDataFrame([(index, last_seq, counter, path)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(f"{state}/commits/{index:06d}")
+    write_commit(spark, state, index, path, last_seq, counter)
     return spark.read.parquet(path), counter
 
 

@@ -19,15 +19,19 @@ from ..operators import golden as go
 from ..operators import logs as lo
 from ..operators import payloads as pa
 from ..operators import profiles as pr
+from ..operators import runs as ru
+from ..operators import sample_matches as sm
 from ..operators import samples as sa
 from ..operators import users as us
 from ..session import job_dir
 from ..sources import golden_io
 from ..sources.catalog import check_fault_catalog
 from ..sources.tables import (
+    read_ci_runs,
     read_failures,
     read_fault_catalog,
     read_log_chunks,
+    read_type_aliases,
     read_user_changes,
     read_user_payloads,
     read_users,
@@ -61,6 +65,10 @@ def _payloads(spark: SparkSession, base: str) -> DataFrame:
     return read_user_payloads(spark, table_path(base, "user_payloads"))
 
 
+def _runs(spark: SparkSession, base: str) -> DataFrame:
+    return read_ci_runs(spark, table_path(base, "ci_runs"))
+
+
 def _distinct(spark: SparkSession, base: str) -> DataFrame:
     return fa.distinct_failures(_failures(spark, base), with_count=False)
 
@@ -139,6 +147,10 @@ def catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
     return go.catalog_coverage(_failures(spark, base), _numbered_golden(spark, base), _catalog(spark, base))
 
 
+def golden_dataset_changes(spark: SparkSession, base: str, cutoff: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    return go.golden_dataset_changes(_failures(spark, base), _chunks(spark, base), _catalog(spark, base), cutoff)
+
+
 # --- failure analytics ------------------------------------------------------
 
 
@@ -175,10 +187,10 @@ def late_failures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def failure_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Split every failure row into an accepted and a quarantine table; return the quarantine."""
-    root = job_dir(spark, "quarantine")
-    fa.split_quarantine(_failures(spark, base), _catalog(spark, base), f"{root}/accepted", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select("failure_id", "ingested_at", "reasons")
+    """Split all failure rows into an accepted part and a quarantine; return the quarantine."""
+    table = job_dir(spark, "quarantine")
+    fa.split_quarantine(_failures(spark, base), _catalog(spark, base), table)
+    return spark.read.parquet(table).where("NOT accepted").select("failure_id", "ingested_at", "reasons")
 
 
 def uncatalogued_failure_types(spark: SparkSession, base: str) -> DataFrame:
@@ -248,6 +260,34 @@ def curated_failures_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def error_signatures(spark: SparkSession, base: str) -> DataFrame:
+    return fa.error_signatures(_failures(spark, base))
+
+
+def failure_surges(spark: SparkSession, base: str) -> DataFrame:
+    return fa.failure_surges(_distinct(spark, base))
+
+
+def failure_type_normalisation_map(spark: SparkSession, base: str) -> DataFrame:
+    aliases = read_type_aliases(spark, table_path(base, "failure_type_aliases"))
+    return fa.failure_type_normalisation_map(_failures(spark, base), _catalog(spark, base), aliases)
+
+
+# --- pipeline runs ----------------------------------------------------------
+
+
+def repository_outages(spark: SparkSession, base: str) -> DataFrame:
+    return ru.repository_outages(_runs(spark, base), _failures(spark, base))
+
+
+def repository_failure_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return ru.repository_failure_streaks(_runs(spark, base))
+
+
+def flaky_commits(spark: SparkSession, base: str) -> DataFrame:
+    return ru.flaky_commits(_runs(spark, base), _failures(spark, base))
+
+
 # --- log excerpts -----------------------------------------------------------
 
 
@@ -279,6 +319,10 @@ def failure_type_from_message(spark: SparkSession, base: str) -> DataFrame:
     return diagnose(_distinct(spark, base), _catalog(spark, base))
 
 
+def fault_sample_matches(spark: SparkSession, base: str) -> DataFrame:
+    return sm.fault_sample_matches(_distinct(spark, base), _chunks(spark, base), _catalog(spark, base))
+
+
 # --- request bodies ---------------------------------------------------------
 
 
@@ -457,3 +501,14 @@ def streaming_user_changes(spark: SparkSession, base: str) -> DataFrame:
         users, _stream(spark, base, "user_changes", USER_CHANGES_SCHEMA), f"{root}/state", f"{root}/checkpoint"
     )
     return current_users(spark, users, f"{root}/state")
+
+
+def streaming_repository_status(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The board after all runs so far; an existing ``state`` folder is continued."""
+    from ..operators.runs import repository_status
+    from ..sources.tables import CI_RUNS_SCHEMA
+    from ..streaming.live import current_open_runs, stream_open_runs
+
+    root = state or job_dir(spark, "stream_status")
+    stream_open_runs(_stream(spark, base, "ci_runs", CI_RUNS_SCHEMA), f"{root}/state", f"{root}/checkpoint")
+    return repository_status(current_open_runs(spark, f"{root}/state"))

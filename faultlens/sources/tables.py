@@ -75,6 +75,23 @@ USER_PAYLOADS_SCHEMA = T.StructType(
     ]
 )
 
+CI_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("repository", T.StringType()),
+        T.StructField("commit_sha", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+TYPE_ALIASES_SCHEMA = T.StructType(
+    [
+        T.StructField("alias", T.StringType()),
+        T.StructField("failure_type", T.StringType()),
+    ]
+)
+
 _FILE_FORMATS = {
     ".parquet": "parquet",
     ".json": "json",
@@ -155,6 +172,14 @@ def read_user_payloads(spark: SparkSession, source: str, fmt: str | None = None)
     return read_typed(spark, source, USER_PAYLOADS_SCHEMA, fmt)
 
 
+def read_ci_runs(spark: SparkSession, source: str, fmt: str | None = None) -> DataFrame:
+    return read_typed(spark, source, CI_RUNS_SCHEMA, fmt)
+
+
+def read_type_aliases(spark: SparkSession, source: str, fmt: str | None = None) -> DataFrame:
+    return read_typed(spark, source, TYPE_ALIASES_SCHEMA, fmt)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet file for table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -13,6 +13,8 @@ one table, for layouts that keep several tables side by side.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,9 @@ from ..operators import snapshots as sn
 from ..operators import users as us
 from ..operators.failures import FAILURE_COLUMNS, distinct_failures
 from ..operators.profiles import PROFILE_KEYS, rank_profiles
+from ..operators.runs import open_runs
 from ..sources import golden_io
+from ..sources.tables import CI_RUNS_SCHEMA
 
 
 def read_stream(
@@ -273,3 +277,34 @@ def stream_user_changes(
 def current_users(spark: SparkSession, users: DataFrame, state: str) -> DataFrame:
     """The last committed snapshot under ``state`` (the start snapshot before any commit)."""
     return sn.start_state(users, state)[0]
+
+
+# --- repository status ------------------------------------------------------------
+
+
+def stream_open_runs(runs: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the runs that decide each repository's status under ``state``.
+
+    Each micro-batch writes the runs that still matter to a new folder and commits it.  A
+    batch that is committed already is a replay after a restart and is skipped.  Runs may
+    arrive in any order.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = sn.last_commit(spark, state)
+        if done is not None and done["range_index"] >= batch_id:
+            return
+        path = f"{state}/runs/{batch_id:06d}-{uuid.uuid4().hex}"
+        known = current_open_runs(spark, state)
+        open_runs(known.unionByName(batch.select(*known.columns))).write.parquet(path)
+        sn.write_commit(spark, state, batch_id, path)
+
+    return _finish(_run(runs.writeStream.foreachBatch(apply), checkpoint, available_now), available_now)
+
+
+def current_open_runs(spark: SparkSession, state: str) -> DataFrame:
+    """The runs of the last commit under ``state``; none before the first."""
+    done = sn.last_commit(spark, state)
+    runs = spark.read.parquet(done["snapshot"]) if done else spark.createDataFrame([], CI_RUNS_SCHEMA)
+    return runs.select("repository", "run_id", "started_at", "outcome")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("failures", "log_chunks", "fault_catalog", "users", "user_changes", "user_payloads")
+TABLES = ("failures", "log_chunks", "fault_catalog", "users", "user_changes", "user_payloads", "ci_runs", "failure_type_aliases")
 
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
