@@ -6,8 +6,8 @@ ordering key; each bucket is numbered locally, and bucket offsets come from a
 running sum over the per-bucket counts, a table with one row per non-empty
 bucket.  Since keys are unique, a bucket holds at most ``width`` rows, which
 bounds the work of each numbering task.  Sparse keys can leave about one row per
-bucket, so the running sum works the same way: in blocks of ``width`` buckets,
-and in blocks of these.
+bucket, so the running sum works the same way, in blocks of buckets.  64-bit keys
+have at most four million blocks, of as many buckets each.
 """
 
 from __future__ import annotations
@@ -16,21 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+BLOCK = 1 << 22
 
 
-def _rows_before(counts: DataFrame, width: int, levels: int) -> DataFrame:
+def _rows_before(counts: DataFrame) -> DataFrame:
     """``_offset`` of each ``_bucket``: the sum of ``_n`` over all smaller buckets."""
-    rows = Window.orderBy("_bucket")
-    if levels:
-        counts = counts.withColumn("_block", F.floor(F.col("_bucket") / F.lit(width)))
-        blocks = counts.groupBy(F.col("_block").alias("_bucket")).agg(F.sum("_n").alias("_n"))
-        before = _rows_before(blocks, width, levels - 1)
-        counts = counts.join(before.select(F.col("_bucket").alias("_block"), F.col("_offset").alias("_start")), "_block")
-        rows = Window.partitionBy("_block").orderBy("_bucket")
-    else:
-        counts = counts.withColumn("_start", F.lit(0))
-    running = F.sum("_n").over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return counts.select("_bucket", (F.col("_start") + running - F.col("_n")).alias("_offset"))
+    counts = counts.withColumn("_block", F.floor(F.col("_bucket") / F.lit(BLOCK)))
+    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_sum"))
+
+    def running(n: str, rows: Window) -> Column:
+        return F.sum(n).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(n)
+
+    starts = blocks.select("_block", running("_sum", Window.orderBy("_block")).alias("_start"))
+    within = running("_n", Window.partitionBy("_block").orderBy("_bucket"))
+    return counts.join(starts, "_block").select("_bucket", (F.col("_start") + within).alias("_offset"))
 
 
 def consecutive_numbers(
@@ -48,7 +47,7 @@ def consecutive_numbers(
     bucket = F.floor(F.col(order_col) / F.lit(width)).alias("_bucket")
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _rows_before(counts, width, levels=2)
+    offsets = _rows_before(counts)
     local = Window.partitionBy("_bucket").orderBy(order_col)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
