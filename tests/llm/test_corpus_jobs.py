@@ -115,6 +115,24 @@ def test_exact_personal_data_and_redaction():
     assert personal_data.redact(text, ",".join(f"{k}:{a}:{b}" for k, a, b in spans)) == "write [email] or [phone] from 10.0.0.256 and [ip]"
 
 
+def test_common_personal_data_without_exact_format_is_found(spark):
+    made = random.Random(8)  # all contacts, keys and numbers below are made up
+    forms = {
+        "phone": lambda: f"({made.randint(201, 989)}) 555-{made.randint(1000, 9999)}",
+        "mobile": lambda: f"0{made.randint(150, 179)} {made.randint(1000000, 9999999)}",
+        "address": lambda: f"{made.choice(WORDS)}.{made.choice(WORDS)} (at) {made.choice(WORDS)} (dot) org",
+        "key": lambda: "".join(made.choices("ABCDEFGHKLMNPabcdefghkmnp23456789", k=40)),
+        "access key": lambda: "AKIA" + "".join(made.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=15)) + "7",
+        "date": lambda: f"{made.randint(1960, 2030)}-{made.randint(10, 12)}-{made.randint(10, 28)}",
+        "name": lambda: f"{made.choice(WORDS)}-{made.choice(WORDS)}-{made.choice(WORDS)}-{made.randint(1, 2030)}",
+    }
+    rows = [(f"{form} {i}", f"{prose(i, 9)} {make()} {prose(i + 1, 9)}") for form, make in forms.items() for i in range(100)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id string, text string")).where("spans != ''").collect()
+    counts = {form: sum(r["doc_id"].startswith(form) for r in found) for form in forms}
+    assert all(counts[form] >= 95 for form in ("phone", "mobile", "address", "key", "access key")), counts
+    assert counts["date"] + counts["name"] <= 5
+
+
 def test_snapshots_of_a_chat_collapse(spark):
     turns = [("user", "hi"), ("bot", "hello <|im_end|>"), ("user", None)]  # made-up chat
     rows = [(c, i, *turns[i]) for c, n in ((1, 1), (2, 2), (3, 3), (4, 3)) for i in range(n)] + [(3, 0, "user", "hi"), (None, 0, "user", "x")]
