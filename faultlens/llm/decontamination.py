@@ -9,10 +9,14 @@ hash of a window; several walks with their own samples reach the wanted recall.
 The documents' windows start at every fourth word, the items' at every word, so each leak
 aligns somewhere.  Each hit is verified by the exact edit distance between the item and the
 words around the window.
+
+Short items have too few windows for that.  They are cut into one piece more than they may
+have edits, so one piece is left as it was; it is looked up at every word of the documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -29,7 +33,7 @@ WALKS = 4
 STEPS = 10
 SAMPLED = 6
 STRIDE = 4
-#: Items with fewer words are no evidence of a leak.
+#: Items with fewer words only leak verbatim.
 LEAST_WORDS = 8
 #: An item leaks if at most so much of its words is edited.
 EDITS = 0.2
@@ -37,11 +41,32 @@ EDITS = 0.2
 ITEMS_A_PASS = 5_000
 #: Everything in ASCII but letters and digits separates words.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each character is a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+WIDE_SIGNS = re.compile("[\u3000-\u3004\u3008-\u3020\u30fb\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def normal_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes without regard to case and punctuation, and where each text begins."""
-    return word_hashes([t.decode("utf-8", "replace").lower().encode() for t in texts], SEPARATORS)
+    return word_hashes([_spaced(t.decode("utf-8", "replace").lower()).encode() for t in texts], SEPARATORS)
+
+
+def _spaced(text: str) -> str:
+    if text.isascii() or not UNSPACED.search(text):
+        return text
+    return UNSPACED.sub(r" \1 ", WIDE_SIGNS.sub(" ", text))
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words."""
+    keys = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
+        keys = mixed(keys * np.uint64(0xD6E8FEB86659FD93) + words[k : k + len(keys)])
+    return keys
+
+
+def edits_allowed(n_words: int) -> int:
+    return int(EDITS * n_words) if n_words >= LEAST_WORDS else 0
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -100,18 +125,37 @@ class _Items:
             order = np.argsort(keys, kind="stable")
             self.keys.append(keys[order])
             self.places.append(places[order])
+        pieces: dict[int, list[int]] = {}
+        for head, size in zip(self.heads[:-1].tolist(), np.diff(self.heads).tolist()):
+            if 0 < size < LEAST_WORDS:
+                parts = edits_allowed(size) + 1
+                cuts = [head + size * k // parts for k in range(parts + 1)]
+                for begin, end in zip(cuts[:-1], cuts[1:]):
+                    pieces.setdefault(end - begin, []).append(begin)
+        self.pieces = {}
+        for size, begins in pieces.items():
+            keys = run_hashes(self.words, size)[begins]
+            order = np.argsort(keys, kind="stable")
+            self.pieces[size] = keys[order], np.array(begins)[order]
         self.owner = owner
         self.sets = [set(self.words[a:b].tolist()) for a, b in zip(self.heads[:-1], self.heads[1:])]
 
+    def _lookups(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Places in ``words`` with their hashes, and the sorted hashes to find among them with their places in the items."""
+        starts = np.arange(0, len(words), STRIDE)
+        if len(self.keys[0]):
+            for keys, items, places in zip(window_hashes(words, starts), self.keys, self.places):
+                yield starts, keys, items, places
+        for size, (items, places) in self.pieces.items():
+            keys = run_hashes(words, size)
+            yield np.arange(len(keys)), keys, items, places
+
     def search(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
         """For each text, (item, edits) of the items that leak into it."""
         words, heads = normal_words(texts)
         found: list[dict[int, int]] = [{} for _ in texts]
-        starts = np.arange(0, len(words), STRIDE)
         tried = set()
-        for keys, items, places in zip(window_hashes(words, starts), self.keys, self.places):
-            if not len(items):
-                break
+        for starts, keys, items, places in self._lookups(words):
             filled = np.zeros(1 << 20, bool)
             filled[items & np.uint64((1 << 20) - 1)] = True
             near = np.flatnonzero(filled[keys & np.uint64((1 << 20) - 1)])
@@ -126,7 +170,7 @@ class _Items:
                         continue
                     tried.add((item, begin))
                     wanted = self.words[self.heads[item] : self.heads[item + 1]]
-                    most = int(EDITS * len(wanted))
+                    most = edits_allowed(len(wanted))
                     around = words[max(heads[text], begin - most) : min(heads[text + 1], begin + len(wanted) + most)]
                     if len(self.sets[item].difference(around.tolist())) > most:
                         continue  # each edit accounts for one missing word at most
@@ -152,8 +196,9 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, keep: list[str], text
     """The ``keep`` columns of every document in a ``row``, and ``leaks``: the items found in it.
 
     Each leak has the ``item`` id and its ``edits``, at most a fifth of the item's words.  Case
-    and punctuation don't count.  Null and empty texts leak nothing; items without an id, or
-    with fewer than 8 words, are not searched for.  Rows are searched one by one.
+    and punctuation don't count.  Items with fewer than 8 words leak verbatim only, however
+    short they are.  Null and empty texts leak nothing; items without an id are not searched
+    for.  Rows are searched one by one.
     """
     spark = documents.sparkSession
     kind = benchmark.schema[item_id].dataType

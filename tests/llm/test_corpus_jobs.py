@@ -97,6 +97,17 @@ def test_leaks_are_found_with_edits(spark):
     assert {r["row"]["doc_id"]: [(x["item"], x["edits"]) for x in r["leaks"]] for r in found} == {1: [(5, 0)], 2: [(5, 2)], 3: [], 4: []}
 
 
+def test_short_and_unspaced_items_leak(spark):
+    made = random.Random(3)  # sentences of random characters, made up for this test
+    chinese, thai = ("".join(chr(made.randint(*span)) for _ in range(24)) for span in ((0x4E00, 0x9FFF), (0x0E01, 0x0E2E)))
+    changed = chinese[:11] + "，" + chinese[12:]
+    texts = [f"{prose(31)} Red, blue GREEN? {prose(32)}", f"序文{changed}。結", f"ก{thai}ข", f"{prose(33)} red green blue"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red blue green"), (2, chinese), (3, thai), (4, "?")], "item_id long, text string")
+    found = decontamination.with_leaks(table, items, ["doc_id"]).collect()
+    assert {r["row"]["doc_id"]: [(x["item"], x["edits"]) for x in r["leaks"]] for r in found} == {0: [(1, 0)], 1: [(2, 1)], 2: [(3, 0)], 3: []}
+
+
 def test_mix_gives_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10), ("a", "x", "2", 1000), ("b", "x", "3", 1000)], "domain string, language string, source string, tokens long")
     shares = {r["source"]: r["share"] for r in mixing.leaf_budgets(leaves, 400, {}, 1).collect()}
