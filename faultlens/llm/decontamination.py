@@ -35,6 +35,8 @@ SAMPLED = 6
 STRIDE = 4
 #: Items with fewer words only leak verbatim.
 LEAST_WORDS = 8
+#: Shorter items are looked up by pieces, which misses none; walks would miss up to a sixth of them.
+WALKED_WORDS = 15
 #: An item leaks if at most so much of its words is edited.
 EDITS = 0.2
 #: Items are searched for in blocks of this size, each in one pass over the documents.
@@ -118,7 +120,7 @@ class _Items:
         self.ids = ids
         self.words, self.heads = normal_words(texts)
         owner = np.repeat(np.arange(len(ids)), np.diff(self.heads))
-        keep = np.diff(self.heads)[owner] >= LEAST_WORDS
+        keep = np.diff(self.heads)[owner] >= WALKED_WORDS
         places = np.flatnonzero(keep)
         self.keys, self.places = [], []
         for keys in window_hashes(self.words, places):
@@ -127,7 +129,7 @@ class _Items:
             self.places.append(places[order])
         pieces: dict[int, list[int]] = {}
         for head, size in zip(self.heads[:-1].tolist(), np.diff(self.heads).tolist()):
-            if 0 < size < LEAST_WORDS:
+            if 0 < size < WALKED_WORDS:
                 parts = edits_allowed(size) + 1
                 cuts = [head + size * k // parts for k in range(parts + 1)]
                 for begin, end in zip(cuts[:-1], cuts[1:]):

@@ -108,6 +108,19 @@ def test_short_and_unspaced_items_leak(spark):
     assert {r["row"]["doc_id"]: [(x["item"], x["edits"]) for x in r["leaks"]] for r in found} == {0: [(1, 0)], 1: [(2, 1)], 2: [(3, 0)], 3: []}
 
 
+def test_all_short_items_are_found_at_the_edit_limit():
+    made = random.Random(4)
+    items = [made.choices(WORDS, k=n) for n in range(8, 15) for _ in range(40)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for at in made.sample(range(len(item)), len(item) // 5):
+            edited[at] = "changed"
+        texts.append(f"{prose(len(texts), 30)} {' '.join(edited)} {prose(len(texts), 20)}".encode())
+    found = decontamination._Items(list(range(len(items))), [" ".join(item).encode() for item in items]).search(texts)
+    assert all(i in dict(leaks) for i, leaks in enumerate(found))
+
+
 def test_mix_gives_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10), ("a", "x", "2", 1000), ("b", "x", "3", 1000)], "domain string, language string, source string, tokens long")
     shares = {r["source"]: r["share"] for r in mixing.leaf_budgets(leaves, 400, {}, 1).collect()}
