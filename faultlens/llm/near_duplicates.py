@@ -195,11 +195,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Rows without an id stay as well.  Of rows that repeat an
-    id, the one whose text counted stays.
+    Rows without an id stay as well.  Rows that repeat an id are told apart by their texts, so
+    all but those with similar texts stay.
     """
-    groups = near_duplicates(documents, id_column, text_column, **options)
-    dropped = groups.where("id != component").select(F.col("id").alias(id_column))
-    known = documents.where(F.col(id_column).isNotNull()).join(dropped, id_column, "left_anti")
-    single = known.groupBy(id_column).agg(F.max_by(F.struct(*documents.columns), F.xxhash64(text_column)).alias("row")).select("row.*")
-    return single.unionByName(documents.where(F.col(id_column).isNull()))
+    named = F.col(id_column).isNotNull()
+    keyed = documents.where(named).withColumn("_key", F.struct(F.col(id_column).alias("name"), F.xxhash64(text_column).alias("hash")))
+    groups = near_duplicates(keyed, "_key", text_column, **options)
+    dropped = groups.where("id != component").select(F.col("id").alias("_key"))
+    known = keyed.join(dropped, "_key", "left_anti")
+    single = known.groupBy("_key").agg(F.first(F.struct(*documents.columns)).alias("row")).select("row.*")
+    return single.unionByName(documents.where(~named))

@@ -61,6 +61,12 @@ def test_groups_of_borderline_copies_equal_brute_force(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == want
 
 
+def test_different_texts_with_one_id_stay(spark):
+    rows = [(1, prose(41)), (1, prose(42)), (1, prose(42)), (2, prose(42) + " end"), (3, None), (3, prose(43))]
+    kept = near_duplicates.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == sorted([(1, prose(41)), (1, prose(42)), (3, ""), (3, prose(43))])
+
+
 def test_token_counts_equal_the_tokenizer(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
