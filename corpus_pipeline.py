@@ -7,6 +7,7 @@ stage's result is written to the shared folder and read again by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultlens.llm.decontamination import clean_documents
 from faultlens.llm.mixing import mix_documents, mix_levels
@@ -16,7 +17,7 @@ from faultlens.llm.sharding import shard_documents
 from faultlens.llm.storage import stored
 
 SHARDS = 8
-#: The mix uses every document at most once, so the budget leaves room to balance the sources.
+#: Share of the tokens in the mix; documents of scarce languages and sources are repeated to fill it.
 BUDGET_SHARE = 0.9
 
 
@@ -36,8 +37,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take languages and sources in equal weights as far as they reach."""
-    return mix_documents(docs, mix_levels(), BUDGET_SHARE, epochs=1).select(*docs.columns)
+    """Take languages and sources in equal weights, with one row for each use of a document."""
+    mixed = mix_documents(docs, mix_levels(), BUDGET_SHARE)
+    return mixed.withColumn("_use", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

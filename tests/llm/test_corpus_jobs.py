@@ -10,6 +10,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from faultlens.llm import chat_format, decontamination, mixing, near_duplicates, personal_data, quality_rules, sharding, token_counts, warc
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("ten", "sor", "vil", "dan", "mek", "fos", "gar")]
@@ -138,6 +139,13 @@ def test_mix_reaches_its_budget(documents):
     assert rows.count() == documents.count()
 
 
+def test_scarce_languages_are_repeated_in_the_corpus(spark):
+    rows = [(i, prose(i), "de" if i % 10 == 0 else "en", "web1") for i in range(200)]
+    mixed = corpus_pipeline.balance_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    languages = [r["lang"] for r in mixed.collect()]
+    assert languages.count("de") > 0.4 * len(languages)
+
+
 def test_exact_personal_data_and_redaction():
     text = "write x_1@mail.example.org or +1 (017) 555-7713 from 10.0.0.256 and 10.0.0.1"  # made-up contacts
     spans = personal_data.exact_spans(text)
