@@ -38,11 +38,13 @@ def distinct_failures(failures: DataFrame, with_count: bool = True) -> DataFrame
     Copies sharing id and ingested_at are identical.  The pick is an ordinary
     aggregate, so it combines map-side like a count.  With the count, whole
     copies are compared.  Without it, each column is picked on its own, so
-    that columns which a later step doesn't read are never scanned.
+    that columns which a later step doesn't read are never scanned.  A copy
+    without the time counts as the last.
     """
     rest = [c for c in FAILURE_COLUMNS if c != "failure_id"]
     if not with_count:
-        return failures.groupBy("failure_id").agg(*(F.min_by(c, "ingested_at").alias(c) for c in rest))
+        arrived = F.coalesce("ingested_at", F.lit("9999-12-31").cast("timestamp"))
+        return failures.groupBy("failure_id").agg(*(F.min_by(c, arrived).alias(c) for c in rest))
     order = ["ingested_at"] + [c for c in rest if c != "ingested_at"]
     aggs = [F.min(F.struct(*order)).alias("first")]
     if with_count:
