@@ -20,6 +20,7 @@ So a group of many copies costs about one comparison per copy, not one per pair.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,11 +32,21 @@ from faultlens.llm.storage import stored
 from faultlens.llm.text_hashes import byte_blocks, minhash_signatures, shingle_sets
 
 COORDINATES = 32
-MATCHES = 17  # a pair at the similarity threshold agrees in fewer with a chance of about 3 in a million
+MISS_RATE = 1e-5  # the chance that the signatures of a pair at the similarity threshold agree too rarely
 LONG_LIST = 16
 DEPUTIES = 64
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates two signatures must agree, so that pairs of ``percent`` similarity are missed at MISS_RATE at most."""
+    same, fewer = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        fewer += math.comb(COORDINATES, matches) * same**matches * (1 - same) ** (COORDINATES - matches)
+        if fewer > MISS_RATE:
+            return max(1, matches)
+    return COORDINATES
+
+
 def _fingerprints(width: int):
     """Arrow batches of (id, text, text_hash) to shingle count, set digest and signature."""
 
@@ -121,12 +132,12 @@ def _pairs_across(postings: DataFrame, percent: int, needed: str) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _colliding(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree in at least MATCHES coordinates."""
+def _colliding(pairs: DataFrame, signatures: DataFrame, matches: int) -> DataFrame:
+    """The pairs whose signatures agree in at least ``matches`` coordinates."""
     a = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
     b = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
     same = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return pairs.join(a, "a").join(b, "b").where(same >= MATCHES).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(same >= matches).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,6 +159,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     that repeat an id count once, with the text of the greatest hash.  Rows without an id are
     left out.
     """
+    matches = least_matches(percent)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     kind = texts.schema["id"].dataType.simpleString()
     made = f"id {kind}, text_hash long, n_shingles long, digest binary, signature array<int>"
@@ -159,17 +171,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     coordinate = F.posexplode("signature").alias("at", "value")
     postings = classes.select("id", coordinate).select("id", F.expr("shiftleft(bigint(at), 32) + value").alias("key"))
-    postings = stored(rare_prefix(postings, str(MATCHES)), "postings")
+    postings = stored(rare_prefix(postings, str(matches)), "postings")
     wanted = postings.select("id").distinct()
     chosen = texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
     sets = stored(chosen.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
 
     signatures = classes.select("id", "signature")
-    near = stored(_colliding(_hub_pairs(postings), signatures), "hub-collisions")
+    near = stored(_colliding(_hub_pairs(postings), signatures, matches), "hub-collisions")
     links = stored(_confirmed(near, sets, percent), "hub-links")
     parts = connected_components(links)
     deputies = _deputy_pairs(near, links, parts, postings)
-    more = stored(_confirmed(_colliding(deputies, signatures), sets, percent), "deputy-links")
+    more = stored(_confirmed(_colliding(deputies, signatures, matches), sets, percent), "deputy-links")
     links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     parts = connected_components(links)
 
@@ -183,7 +195,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     crowd = lists.join(sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
     shingles = sets.join(crowd, "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     exact = placed(rare_prefix(shingles, f"ceil(size * {percent} / 100)"))
-    rest = stored(_colliding(_pairs_across(short, percent, str(MATCHES)), signatures).unionByName(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")).distinct(), "remaining-pairs")
+    rest = stored(_colliding(_pairs_across(short, percent, str(matches)), signatures, matches).unionByName(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")).distinct(), "remaining-pairs")
     links = links.unionByName(_confirmed(rest, sets, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "first_id")

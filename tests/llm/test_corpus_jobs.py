@@ -62,6 +62,17 @@ def test_groups_of_borderline_copies_equal_brute_force(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == want
 
 
+def test_half_similar_pairs_are_linked(spark):
+    texts = {}
+    for i in range(0, 80, 2):
+        base = prose(100 + i, 60).split()
+        texts[i], texts[i + 1] = " ".join(base), " ".join("new" if at % 10 == 5 else word for at, word in enumerate(base))
+    want = brute_force_groups(texts, 3, 50)
+    assert len(set(want.values())) == 40
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=3, percent=50)
+    assert {r["id"]: r["component"] for r in found.collect()} == want
+
+
 def test_different_texts_with_one_id_stay(spark):
     rows = [(1, prose(41)), (1, prose(42)), (1, prose(42)), (2, prose(42) + " end"), (3, None), (3, prose(43))]
     kept = near_duplicates.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
