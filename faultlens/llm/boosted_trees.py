@@ -77,7 +77,7 @@ def fit_scorer(rows: DataFrame, trees: int = 20, depth: int = 4) -> TreeScorer:
     plain = [_plain(t, w) for t, w in zip(model.trees, model.treeWeights)]
     held_out = rows.where("calibrate") if counts.get((True, 0.0)) and counts.get((True, 1.0)) else rows
     scorer = TreeScorer(plain, np.zeros(1), np.array([share]))
-    got = held_out.select("features", "label").toPandas()  # bounded by the caller's sample
+    got = held_out.select("features", "label").toPandas()  # bounded by the caller's examples
     margins = scorer.margins(np.stack([v.toArray() for v in got["features"]]))
     pairs = rows.sparkSession.createDataFrame(list(zip(margins.tolist(), got["label"].tolist())), "margin double, label double")
     steps = IsotonicRegression(featuresCol="margin").fit(pairs.coalesce(1))

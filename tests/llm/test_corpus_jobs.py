@@ -182,6 +182,13 @@ def test_common_personal_data_without_exact_format_is_found(spark):
     assert counts["date"] + counts["name"] <= 5
 
 
+def test_long_texts_full_of_numbers_teach_a_bounded_number_of_examples(spark):
+    made = random.Random(2)  # made-up order numbers
+    text = " ".join(f"order {made.randint(10**7, 10**12)}" for _ in range(60_000))
+    built = len(personal_data._built_examples())
+    assert built < personal_data.learning_examples(spark.createDataFrame([(text,)], "text string")).count() < 2.2 * built < 30_000
+
+
 def test_snapshots_of_a_chat_collapse(spark):
     turns = [("user", "hi"), ("bot", "hello <|im_end|>"), ("user", None)]  # made-up chat
     rows = [(c, i, *turns[i]) for c, n in ((1, 1), (2, 2), (3, 3), (4, 3)) for i in range(n)] + [(3, 0, "user", "hi"), (None, 0, "user", "x")]
