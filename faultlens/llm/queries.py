@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.llm import chat_format, decontamination, mixing, near_duplicates, personal_data, quality_rules, sharding, token_counts, toxicity, warc
+from faultlens.llm import (
+    chat_format,
+    decontamination,
+    license_scan,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    sharding,
+    token_alignment,
+    token_counts,
+    toxicity,
+    warc,
+    whitening,
+)
 
 CONTEXT_TOKENS = 1024
 
@@ -72,3 +86,41 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to a web archive and read back."""
     return warc.archive_round_trip(_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of every usable embedding, one row for each."""
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"), components=16)
+    each = whitened.select("*", F.posexplode("whitened").alias("at", "value"))
+    return each.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.element_at("explained", F.col("at") + 1).alias("explained"),
+        "identity_error",
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    files = os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), *files)[0].withColumnRenamed("id", "doc_id")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, by exact phrases and by their usual notices."""
+    scanned = license_scan.scan_licenses(_table(spark, folder, "documents"))
+    labels = F.concat("phrases.label", "notices.label")
+    return scanned.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.at").cast("long").alias("first_word"),
+        F.array_max("phrases.at").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"),
+    )
