@@ -11,12 +11,13 @@ time.  Its pairs count as often as the text occurs, and its measures go back to
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,40 +49,59 @@ def piece_entries(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
 
 
-class _Side:
-    """One vocabulary's entries, and their ids as text with each separator that can follow."""
+class ByteLevelEncoder:
+    """Token ids of a byte-level vocabulary, whose ids rise in the order of its merges.
 
-    def __init__(self, entries: list[bytes], separators: tuple[bytes, bytes]):
-        self.entries = entries
-        self.lengths = np.array([len(e) for e in entries])
-        self.written = [b"%d" % i + s for i in range(len(entries)) for s in separators]
-
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.entries.__getitem__, ids)) == text
+    A second library gives the same ids in a quarter of the time.  It can't take long runs of white
+    space, and may sort characters beyond the basic plane differently, so such texts go to the first.
+    """
 
-    def ends(self, ids: np.ndarray) -> np.ndarray:
-        return np.cumsum(self.lengths[ids])
+    PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    DOUBTFUL = re.compile(r"[\U00010000-\U0010FFFF]|\s{500}")
 
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.entries = tokenizer, byte_level_entries(tokenizer)
+        tokenizer.encode_special_tokens = True
+        special = tokenizer.get_added_tokens_decoder()
+        ranks = {entry: i for i, entry in enumerate(self.entries) if i not in special}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=self.PIECES, mergeable_ranks=ranks, special_tokens={})
 
-def written_groups(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, cuts: np.ndarray, sides: tuple[_Side, _Side]) -> bytes:
-    """The groups as ``a1,a2|b1;a3|b2,b3``: ids of both vocabularies in order."""
-    group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-    last_a, last_b = ends_a == cuts[group_a], ends_b == cuts[group_b]
-    order = np.concatenate([np.arange(len(a)) + np.searchsorted(group_b, group_a), np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")])
-    split = 2 * len(sides[0].entries)
-    codes = np.empty(len(a) + len(b), np.int64)
-    codes[order] = np.concatenate([2 * a + last_a, split + 2 * b + last_b])
-    first, second = sides[0].written, sides[1].written
-    return b"".join([first[c] if c < split else second[c - split] for c in codes.tolist()])[:-1]
+    def encode(self, text: str) -> list[int]:
+        if self.DOUBTFUL.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
-    """A key for each link, with the first vocabulary's id in the upper half.
+class Overlay:
+    """The tokens ``a`` and ``b`` of one text, laid over its bytes.
 
-    Every stretch between two token ends belongs to one token of each side, and each link has one stretch.
+    The ends of all tokens cut the text into stretches.  Each belongs to one token of either side,
+    and each link between overlapping tokens has one stretch.
     """
-    ends = np.union1d(ends_a, ends_b)
-    return (a[np.searchsorted(ends_a, ends)] << 32) | b[np.searchsorted(ends_b, ends)]
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, lengths_a: np.ndarray, lengths_b: np.ndarray):
+        self.a, self.b = a, b
+        ends_a, ends_b = np.cumsum(lengths_a[a]), np.cumsum(lengths_b[b])
+        sides = np.zeros(ends_a[-1] + 1, np.uint8)
+        sides[ends_a] = 1
+        sides[ends_b] += 2
+        sides = sides[np.flatnonzero(sides)]
+        self.ends_a, self.ends_b, self.cuts = sides & 1, sides >> 1, sides == 3
+
+    def links(self) -> np.ndarray:
+        """A key for each link, with the first vocabulary's id in the upper half."""
+        at_a, at_b = (np.cumsum(ends, dtype=np.int64) - ends for ends in (self.ends_a, self.ends_b))
+        return (self.a[at_a] << 32) | self.b[at_b]
+
+    def written(self, numbers: np.ndarray) -> bytes:
+        """The groups as ``a1,a2|b1;a3|b2,b3``; ``numbers`` holds each id with ``,`` ``|`` and ``;`` behind it."""
+        group = np.cumsum(self.cuts) - self.cuts
+        before_a, before_b = (np.concatenate([[0], np.cumsum(ends, dtype=np.int64)[self.cuts]]) for ends in (self.ends_a, self.ends_b))
+        is_a, is_b = self.ends_a == 1, self.ends_b == 1
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        order[np.arange(len(self.a)) + before_b[group[is_a]]] = 3 * self.a + self.cuts[is_a]
+        order[np.arange(len(self.b)) + before_a[group[is_b] + 1]] = 3 * self.b + 2 * self.cuts[is_b]
+        return numbers[order].tobytes().translate(None, b"\0")[:-1]
 
 
 def _aligner(shared):
@@ -89,34 +109,31 @@ def _aligner(shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, model_bytes = shared.value
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        encoder = ByteLevelEncoder(Tokenizer.from_str(definition))
         model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
-        sides = _Side(byte_level_entries(tokenizer), (b",", b"|")), _Side(piece_entries(model), (b",", b";"))
+        spelling_a, spelling_b = encoder.entries, piece_entries(model)
+        lengths_a, lengths_b = (np.array([len(e) for e in entries]) for entries in (spelling_a, spelling_b))
+        numbers = np.array([b"%d%c" % (i, s) for i in range(max(len(spelling_a), len(spelling_b))) for s in b",|;"])
         for batch in batches:
             for first, texts in byte_blocks(batch.column(1).cast(pa.binary()).to_pylist()):
-                rows, pairs, counts, heads = [], [], [], [0]
-                plain = [t.decode() for t in texts]
-                coded = tokenizer.encode_batch_fast([" " + t for t in plain], add_special_tokens=False)
-                for text, one, ids_b in zip(texts, coded, model.encode(plain, num_threads=1)):
-                    ids_a, whole = one.ids, b" " + text
-                    if text and sides[0].spells(ids_a, whole) and sides[1].spells(ids_b, whole):
-                        a, b = np.array(ids_a), np.array(ids_b)
-                        ends_a, ends_b = sides[0].ends(a), sides[1].ends(b)
-                        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-                        digest = hashlib.sha256(written_groups(a, b, ends_a, ends_b, cuts, sides)).hexdigest()
-                        keys, times = np.unique(linked_pairs(a, b, ends_a, ends_b), return_counts=True)
-                        rows.append((len(a), len(b), len(cuts), int(times.sum()), digest))
-                        pairs.append(keys)
-                        counts.append(times)
-                        heads.append(heads[-1] + len(keys))
-                    else:
-                        rows.append((0, 0, 0, 0, ""))
-                        heads.append(heads[-1])
-                listed = [pa.ListArray.from_arrays(pa.array(heads, pa.int32()), pa.array(np.concatenate([*c, np.empty(0, np.int64)]).astype(np.int64))) for c in (pairs, counts)]
-                measures = [pa.array(c, t) for c, t in zip(zip(*rows), [*repeat(pa.int64(), 4), pa.string()])]
+                rows, pairs, times = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                for text in texts:
+                    whole = " " + text.decode()
+                    ids_a, ids_b = encoder.encode(whole), model.encode(whole[1:], num_threads=1)
+                    if not b"".join(map(spelling_a.__getitem__, ids_a)) == whole.encode() == b"".join(map(spelling_b.__getitem__, ids_b)):
+                        rows.append((0, 0, 0, 0, "", 0))
+                        continue
+                    overlay = Overlay(np.fromiter(ids_a, np.int64, len(ids_a)), np.fromiter(ids_b, np.int64, len(ids_b)), lengths_a, lengths_b)
+                    keys, counts = np.unique(overlay.links(), return_counts=True)
+                    digest = hashlib.sha256(overlay.written(numbers)).hexdigest()
+                    rows.append((len(ids_a), len(ids_b), int(overlay.cuts.sum()), len(overlay.cuts), digest, len(keys)))
+                    pairs.append(keys)
+                    times.append(counts)
+                *measures, held = zip(*rows)
+                heads = pa.array(np.cumsum([0, *held]), pa.int32())
+                lists = [pa.ListArray.from_arrays(heads, pa.array(np.concatenate(c))) for c in (pairs, times)]
                 kept = [batch.column(i).slice(first, len(texts)) for i in (0, 2)]
-                yield pa.RecordBatch.from_arrays([*kept, *measures, *listed], ["key", "copies", *MEASURES, "groups_sha256", "pairs", "times"])
+                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, measures), *lists], ["key", "copies", *MEASURES, "groups_sha256", "pairs", "times"])
 
     return run
 

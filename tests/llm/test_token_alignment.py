@@ -9,7 +9,7 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
-from faultlens.llm.token_alignment import align_tokenizers, byte_level_entries, piece_entries
+from faultlens.llm.token_alignment import ByteLevelEncoder, align_tokenizers, byte_level_entries, piece_entries
 
 FILES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, n_a string, key int, part int"
@@ -58,3 +58,14 @@ def test_tables_without_text(spark):
     rows, pairs = align_tokenizers(spark.createDataFrame([(None, None, "own", 1, 2), (None, "", "own", 1, 2)], SCHEMA), *FILES)
     assert [tuple(r) for r in rows.collect()] == [(None, 0, 0, 0, 0, 0, 0, "")] * 2
     assert pairs.count() == 0
+
+
+def test_both_libraries_give_the_same_ids():
+    tokenizer = Tokenizer.from_file(FILES[0])
+    encoder = ByteLevelEncoder(tokenizer)
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    for context in ("a{}b 1{}1 .{}. ", "  {}{}é{} a"):
+        texts = [context.replace("{}", c) for c in characters]
+        assert [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)] == [encoder.fast.encode_ordinary(t) for t in texts]
+    for text in (" " * 100_000 + "x", "🙂𝒳 x", "<|endoftext|>", ""):
+        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
