@@ -64,13 +64,16 @@ def mix_documents(
     The budget is ``budget_share`` of all tokens, taken as a quarter of the UTF-8 bytes, at
     least one a document.  ``levels`` gives the tree's columns, ``weights`` the weights by
     path, as in ``{("web",): 2, ("web", "en"): 3}``.  A document is used at most ``epochs``
-    times.  Null levels, null texts and null ids are values like any other; rows with equal
-    ids are chosen together.  The order depends on the seed and the ids alone.
+    times.  Null levels and null texts are values like any other; rows with equal ids, or with
+    equal texts and no id, are chosen together.  The order depends on the seed and the ids alone.  Columns named
+    like the two new ones are replaced.
     """
     tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text_column), F.lit(0)) / 4)).cast("long")
-    place = {"_domain": levels["domain"], "_language": levels["language"], "_source": levels["source"], "_place": F.xxhash64(F.lit(seed), F.coalesce(F.col(id_column).cast("string"), F.lit(""))), "mix_tokens": tokens}
-    marked = documents.withColumns(place)
-    rows = stored(marked.select(F.col("_domain").alias("domain"), F.col("_language").alias("language"), F.col("_source").alias("source"), F.col("_place").alias("place"), F.col("mix_tokens").alias("tokens")), "mix-rows")
+    made = ["mix_tokens", "mix_copies"]
+    row = F.struct(*(f"`{c}`" for c in documents.columns if c not in made)).alias("row")
+    place = F.xxhash64(F.lit(seed), F.coalesce(F.col(id_column).cast("string"), F.col(text_column), F.lit(""))).alias("place")
+    marked = documents.select(row, *(levels[c].alias(c) for c in LEVELS), place, tokens.alias("tokens"))
+    rows = stored(marked.select(*LEVELS, "place", "tokens"), "mix-rows")
     bucket = F.shiftrightunsigned("place", 52)  # rises with the place, read as unsigned
     rows = rows.withColumn("bucket", bucket)
     buckets = stored(rows.groupBy(*LEVELS, "bucket").agg(F.sum("tokens").alias("tokens")), "mix-buckets")
@@ -86,8 +89,7 @@ def mix_documents(
     so_far = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place")) + F.col("before")
     last = inside.withColumn("so_far", so_far).where("so_far <= rest").groupBy(*LEVELS).agg(F.max("place").alias("last"))
     plan = shares.join(cuts.select(*LEVELS, F.col("bucket").alias("cut")), LEVELS, "left").join(last, LEVELS, "left")
-    plan = stored(plan.select(*(F.col(c).alias(f"_{c}") for c in LEVELS), "whole", "cut", "last"), "mix-plan")
-    bucket = F.shiftrightunsigned("_place", 52)
-    extra = F.coalesce((bucket < F.col("cut")) | ((bucket == F.col("cut")) & (F.col("_place") <= F.col("last"))), F.lit(False))
-    chosen = marked.join(plan, [f"_{c}" for c in LEVELS]).withColumn("mix_copies", (F.col("whole") + extra.cast("int")).cast("int")).where("mix_copies > 0")
-    return chosen.select(*(f"`{c}`" for c in documents.columns), "mix_tokens", "mix_copies")
+    plan = stored(plan.select(*LEVELS, "whole", "cut", "last"), "mix-plan")
+    extra = F.coalesce((bucket < F.col("cut")) | ((bucket == F.col("cut")) & (F.col("place") <= F.col("last"))), F.lit(False))
+    chosen = marked.join(plan, LEVELS).withColumn("mix_copies", (F.col("whole") + extra.cast("int")).cast("int")).where("mix_copies > 0")
+    return chosen.select("row.*", F.col("tokens").alias("mix_tokens"), "mix_copies")
