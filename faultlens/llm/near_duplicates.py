@@ -182,7 +182,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     parts = connected_components(links)
     deputies = _deputy_pairs(near, links, parts, postings)
     more = stored(_confirmed(_colliding(deputies, signatures, matches), sets, percent), "deputy-links")
-    links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+    links = stored(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "early-links")
     parts = connected_components(links)
 
     def placed(rows: DataFrame) -> DataFrame:
@@ -194,9 +194,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     short = lists.join(sizes.where(F.col("n") <= LONG_LIST), "key", "left_semi")
     crowd = lists.join(sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
     shingles = sets.join(crowd, "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
-    exact = placed(rare_prefix(shingles, f"ceil(size * {percent} / 100)"))
-    rest = stored(_colliding(_pairs_across(short, percent, str(matches)), signatures, matches).unionByName(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")).distinct(), "remaining-pairs")
-    links = links.unionByName(_confirmed(rest, sets, percent))
+    exact = stored(placed(rare_prefix(shingles, f"ceil(size * {percent} / 100)")), "shingle-postings")
+    colliding = stored(_colliding(_pairs_across(short, percent, str(matches)), signatures, matches), "short-list-pairs")
+    sharing = stored(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})"), "long-list-pairs")
+    rest = colliding.unionByName(sharing).distinct()
+    links = stored(links.unionByName(_confirmed(rest, sets, percent)), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     members = filled.join(classes.select("digest", F.col("id").alias("first_id")), "digest").join(groups, "first_id", "left")
@@ -211,9 +213,12 @@ def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_co
     all but those with similar texts stay.
     """
     named = F.col(id_column).isNotNull()
-    keyed = documents.where(named).withColumn("_key", F.struct(F.col(id_column).alias("name"), F.xxhash64(text_column).alias("hash")))
-    groups = near_duplicates(keyed, "_key", text_column, **options)
-    dropped = groups.where("id != component").select(F.col("id").alias("_key"))
-    known = keyed.join(dropped, "_key", "left_anti")
-    single = known.groupBy("_key").agg(F.first(F.struct(*documents.columns)).alias("row")).select("row.*")
-    return single.unionByName(documents.where(~named))
+    row = F.struct(*(f"`{c}`" for c in documents.columns)).alias("row")
+    key = F.struct(F.col(id_column).alias("name"), F.xxhash64(text_column).alias("hash")).alias("key")
+    keyed = documents.where(named).select(key, F.col(text_column).alias("text"), row)
+    repeated = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-rows")
+    dropped = stored(near_duplicates(keyed, "key", "text", **options).where("id != component").select(F.col("id").alias("key")), "dropped-copies")
+    # A merge join at every size: the list of copies grows with the documents, so it is never sent to all tasks.
+    single = keyed.join(dropped.unionByName(repeated).hint("merge"), "key", "left_anti").select("row")
+    firsts = keyed.join(repeated.join(dropped, "key", "left_anti"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row")
+    return single.unionByName(firsts).select("row.*").unionByName(documents.where(~named))
