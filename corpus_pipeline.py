@@ -38,8 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take languages and sources in equal weights, with one row for each use of a document."""
-    mixed = mix_documents(docs, mix_levels(), BUDGET_SHARE)
-    return mixed.withColumn("_use", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    document = F.struct(*(f"`{c}`" for c in docs.columns)).alias("document")
+    mixed = mix_documents(docs.select(document, "doc_id", "text", "lang", "source"), mix_levels(), BUDGET_SHARE)
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
