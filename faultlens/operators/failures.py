@@ -1,7 +1,7 @@
 """Analytics over the CI failure history.
 
 Most questions are asked of *distinct failures*: one row per ``failure_id``,
-the first copy that arrived.  That step is one hash aggregation on
+the first copy that arrived.  That step is one aggregation on
 ``failure_id`` (a near-unique key, so it spreads evenly).  The questions
 after it group on low-cardinality keys, where the map-side partial
 aggregation shrinks each task's rows to one per key before the shuffle, so a
@@ -12,12 +12,16 @@ raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import simple_lower
 from ..functions.time import MICROS_PER_HOUR, seconds_between, utc_day, utc_hour_start, utc_week_monday
+from ..session import stored
 from ..sources.tables import FAILURES_SCHEMA
+from .percentiles import exact_percentiles
 
 FAILURE_COLUMNS = tuple(f.name for f in FAILURES_SCHEMA.fields)
 STAGES = ("build", "test", "deploy")
@@ -116,31 +120,32 @@ def hourly_failure_counts(distinct: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank(col: str, p: float) -> Column:
-    """Exact nearest-rank percentile: the value at 1-based position ceil(p * n).
+def _resource_columns(n: dict[str, Column], value: Callable[[str, float], Column]) -> list[Column]:
+    """The value count, median and 95th percentile of CPU and memory use, in this order."""
+    out = []
+    for name, column in (("cpu", "cpu_usage_pct"), ("memory", "memory_usage_mb")):
+        out += [n[column].cast("long").alias(f"{name}_n"), value(column, 0.5).alias(f"{name}_p50"), value(column, 0.95).alias(f"{name}_p95")]
+    return out
 
-    ``percentile_disc`` keeps a value-to-count map per group and merges map
-    side, so its memory follows the distinct values of a group, not its rows.
-    """
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
 
+def resource_percentiles(distinct: DataFrame) -> DataFrame:
+    """Exact median and 95th percentile of CPU and memory use per failure type."""
+    columns = ["cpu_usage_pct", "memory_usage_mb"]
+    rows = stored(distinct.select("failure_type", *columns), "resource-use")
+    found = exact_percentiles(rows, "failure_type", columns, [0.5, 0.95])
+    types = rows.select("failure_type").distinct().withColumns({c: F.lit(None) for c in ("column", "n", "share", "value")})
 
-def resource_percentiles(distinct: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Median and 95th percentile of CPU and memory per failure type."""
+    def value(column: str, share: float) -> Column:
+        return F.max(F.when((F.col("column") == column) & (F.col("share") == share), F.col("value")))
 
-    def pct(col: str, p: float) -> Column:
-        if exact:
-            return nearest_rank(col, p)
-        return F.percentile_approx(col, p, accuracy)
+    n = {c: F.coalesce(F.max(F.when(F.col("column") == c, F.col("n"))), F.lit(0)) for c in columns}
+    return found.unionByName(types).groupBy("failure_type").agg(*_resource_columns(n, value))
 
-    return distinct.groupBy("failure_type").agg(
-        F.count("cpu_usage_pct").cast("long").alias("cpu_n"),
-        pct("cpu_usage_pct", 0.5).cast("double").alias("cpu_p50"),
-        pct("cpu_usage_pct", 0.95).cast("double").alias("cpu_p95"),
-        F.count("memory_usage_mb").cast("long").alias("memory_n"),
-        pct("memory_usage_mb", 0.5).cast("double").alias("memory_p50"),
-        pct("memory_usage_mb", 0.95).cast("double").alias("memory_p95"),
-    )
+
+def approx_resource_percentiles(distinct: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Estimated median and 95th percentile of CPU and memory use per failure type, in one pass."""
+    n = {c: F.count(c) for c in ("cpu_usage_pct", "memory_usage_mb")}
+    return distinct.groupBy("failure_type").agg(*_resource_columns(n, lambda column, share: F.percentile_approx(column, share, accuracy)))
 
 
 def late_failures(distinct: DataFrame, lateness_seconds: float = 3600.0) -> DataFrame:

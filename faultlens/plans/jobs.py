@@ -31,6 +31,7 @@ from ..sources.tables import (
     read_failures,
     read_fault_catalog,
     read_log_chunks,
+    read_rerun_chunks,
     read_type_aliases,
     read_user_changes,
     read_user_payloads,
@@ -175,11 +176,11 @@ def hourly_failure_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def failure_resource_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return fa.resource_percentiles(_distinct(spark, base), exact=True)
+    return fa.resource_percentiles(_distinct(spark, base))
 
 
 def approx_resource_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return fa.resource_percentiles(_distinct(spark, base), exact=False)
+    return fa.approx_resource_percentiles(_distinct(spark, base))
 
 
 def late_failures(spark: SparkSession, base: str) -> DataFrame:
@@ -303,6 +304,12 @@ def duplicate_log_excerpts(spark: SparkSession, base: str) -> DataFrame:
     return lo.duplicate_log_excerpts(_chunks(spark, base))
 
 
+def log_chunk_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.log_copies import log_chunk_near_duplicates as find
+
+    return find(_chunks(spark, base), read_rerun_chunks(spark, table_path(base, "rerun_chunks")))
+
+
 def log_chunk_length_stats(spark: SparkSession, base: str) -> DataFrame:
     return lo.log_chunk_length_stats(_chunks(spark, base))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +30,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/faultlens/{name}/{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` below the checkpoint root and return it as read from there.
+
+    Later steps then read the files, also after an executor is lost, instead of repeating the work.
+    """
+    path = job_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -92,6 +92,13 @@ TYPE_ALIASES_SCHEMA = T.StructType(
     ]
 )
 
+RERUN_CHUNKS_SCHEMA = T.StructType(
+    [
+        T.StructField("chunk_id", T.LongType()),
+        T.StructField("error_chunk", T.StringType()),
+    ]
+)
+
 _FILE_FORMATS = {
     ".parquet": "parquet",
     ".json": "json",
@@ -180,6 +187,10 @@ def read_type_aliases(spark: SparkSession, source: str, fmt: str | None = None)
     return read_typed(spark, source, TYPE_ALIASES_SCHEMA, fmt)
 
 
+def read_rerun_chunks(spark: SparkSession, source: str, fmt: str | None = None) -> DataFrame:
+    return read_typed(spark, source, RERUN_CHUNKS_SCHEMA, fmt)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet file for table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
