@@ -1,76 +1,54 @@
 """Curated failure table: one row per failure_id, merged batch by batch.
 
-The table is Parquet, partitioned by ``day`` (UTC date of ``occurred_at``).
-A batch is merged by failure_id: a new id is inserted, and a stored row is
-replaced only by a copy that arrived earlier.  Only the day partitions a
-batch touches are rewritten (dynamic partition overwrite); of the others,
-only the ids are read.  The merge keeps the copy
-with the earliest ``ingested_at``, which makes it idempotent and
-independent of batch order: merging a batch twice changes nothing.
+The table has a folder for each ``day`` (UTC date of ``occurred_at``).  A batch is merged by
+failure_id: a new id is inserted, and a stored row is replaced only by a copy that arrived
+earlier, so merging a batch twice changes nothing and the order of batches doesn't matter.
+Only the days that a batch touches are rewritten; of the others, only the ids are read.
+
+New day folders stand beside the old ones until one small record puts them in force.  A merge
+that is stopped before leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import utc_day
 from ..session import job_dir
+from ..sources.tables import FAILURES_SCHEMA
 from .failures import distinct_failures
+from .snapshots import last_commit, write_commit
+from .versions import load_list, read_folders, save_list, write_folders
 
-
-def _table_exists(df_reader, path: str) -> bool:
-    try:
-        df_reader.parquet(path).schema
-        return True
-    except Exception as exc:  # Spark raises AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+CURATED_SCHEMA = T.StructType([*FAILURES_SCHEMA.fields, T.StructField("day", T.DateType())])
 
 
-def _in_days(days: list) -> Column:
-    """Whether ``day`` is one of ``days``; a null among them matches rows without a day."""
-    known = F.col("day").isin([d for d in days if d is not None])
-    return known | F.col("day").isNull() if None in days else known
+def read_curated(spark: SparkSession, table: str) -> DataFrame:
+    """All rows in force; none before the first merge."""
+    done = last_commit(spark, table)
+    return read_folders(spark, list(load_list(spark, done["snapshot"]).values()) if done else [], CURATED_SCHEMA)
 
 
 def merge_batch(batch: DataFrame, table: str) -> None:
-    """Merge one batch of failure rows into the curated table at ``table``.
-
-    A merge that was stopped is repaired by merging the same batch again.
-    """
+    """Merge one batch of failure rows into the curated table at ``table``."""
     spark = batch.sparkSession
-    day = utc_day(F.col("occurred_at"))
     arrived = job_dir(spark, "curated-batch")
-    distinct_failures(batch, with_count=False).withColumn("day", day).write.parquet(arrived)
-    candidates = firsts = spark.read.parquet(arrived)
-    days = []
-    if _table_exists(spark.read, table):
-        stored = spark.read.parquet(table)
-        # An earlier copy may name another day, so the days that hold the batch's ids count too.
-        held = stored.join(firsts.select("failure_id"), "failure_id", "left_semi").select("day")
-        days = [r["day"] for r in firsts.select("day").union(held).distinct().collect()]
-        if not days:
-            return
-        candidates = stored.where(_in_days(days)).unionByName(firsts)
-    # Stage the merged partitions first: the table is never read and
-    # overwritten by the same job.
-    staging = job_dir(spark, "curated-staging")
-    distinct_failures(candidates, with_count=False).withColumn("day", day).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.hint("rebalance", "day")  # a large day is split over several writers
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
-    # A day whose last row has moved away gets no rows above, so its old file would stay.
-    filled = {r["day"] for r in staged.select("day").distinct().collect()}
-    for left in set(days) - filled:
-        part = "__HIVE_DEFAULT_PARTITION__" if left is None else left.isoformat()
-        staged.where("false").drop("day").write.mode("overwrite").parquet(f"{table}/day={part}")
+    distinct_failures(batch, with_count=False).withColumn("day", utc_day(F.col("occurred_at"))).write.parquet(arrived)
+    firsts = spark.read.schema(CURATED_SCHEMA).parquet(arrived)
+    done = last_commit(spark, table)
+    folders = load_list(spark, done["snapshot"]) if done else {}
+    # An earlier copy may name another day, so the days that hold the batch's ids count too.
+    held = read_folders(spark, list(folders.values()), CURATED_SCHEMA).join(firsts.select("failure_id"), "failure_id", "left_semi")
+    days = {r["day"] for r in firsts.select("day").union(held.select("day")).select(F.col("day").cast("string")).distinct().collect()}
+    if not days:
+        return
+    stored = read_folders(spark, [folder for day, folder in folders.items() if day in days], CURATED_SCHEMA)
+    merged = distinct_failures(stored.unionByName(firsts), with_count=False).withColumn("day", utc_day(F.col("occurred_at")))
+    kept = {day: folder for day, folder in folders.items() if day not in days}
+    new = save_list(spark, kept | write_folders(merged, F.col("day"), table), table)
+    write_commit(spark, table, done["range_index"] + 1 if done else 0, new)
 
 
 def arrival_batches(failures: DataFrame) -> list[DataFrame]:

@@ -23,7 +23,7 @@ from ..operators import runs as ru
 from ..operators import sample_matches as sm
 from ..operators import samples as sa
 from ..operators import users as us
-from ..session import job_dir
+from ..session import job_dir, stored
 from ..sources import golden_io
 from ..sources.catalog import check_fault_catalog
 from ..sources.tables import (
@@ -254,11 +254,11 @@ def resource_usage_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def curated_failures_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the failure table into a fresh curated table in monthly arrival batches."""
-    from ..operators.curated import merge_in_arrival_batches
+    from ..operators.curated import merge_in_arrival_batches, read_curated
 
     table = job_dir(spark, "curated") + "/curated_failures"
     merge_in_arrival_batches(_failures(spark, base), table)
-    return spark.read.parquet(table)
+    return read_curated(spark, table)
 
 
 def error_signatures(spark: SparkSession, base: str) -> DataFrame:
@@ -388,7 +388,10 @@ def normalized_request_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_change_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    return us.user_change_outcomes(_users(spark, base), _changes(spark, base))
+    """Apply the change log; its outcomes, the new snapshot and next_id go to a new folder."""
+    from ..operators.snapshots import store_changes
+
+    return store_changes(_users(spark, base), _changes(spark, base), job_dir(spark, "user_changes"))
 
 
 def user_snapshot_after_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -401,7 +404,8 @@ def user_snapshot_after_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def next_user_id_after_changes(spark: SparkSession, base: str) -> DataFrame:
-    return us.next_user_id_after_changes(_users(spark, base), _changes(spark, base))
+    """The id counter after the change log, stored for the next run."""
+    return stored(us.next_user_id_after_changes(_users(spark, base), _changes(spark, base)), "next_user_id")
 
 
 def user_lifetimes(spark: SparkSession, base: str) -> DataFrame:
@@ -432,6 +436,8 @@ def user_changes_resume_after_stop(spark: SparkSession, base: str, state: str |
 
 
 # --- streams ------------------------------------------------------------------
+# Each job reads what its stream has not read yet.  It goes on from the ``state`` folder of an
+# earlier call, or starts anew without one.
 
 
 def _stream(spark: SparkSession, base: str, table: str, schema) -> DataFrame:
@@ -445,20 +451,20 @@ def _stream(spark: SparkSession, base: str, table: str, schema) -> DataFrame:
     return read_stream(spark, path, schema)
 
 
-def streaming_fault_profiles(spark: SparkSession, base: str) -> DataFrame:
+def streaming_fault_profiles(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     from ..sources.tables import FAILURES_SCHEMA
     from ..streaming.live import stream_fault_profiles
 
-    root = job_dir(spark, "stream_profiles")
+    root = state or job_dir(spark, "stream_profiles")
     stream_fault_profiles(_stream(spark, base, "failures", FAILURES_SCHEMA), f"{root}/profiles", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/profiles")
 
 
-def streaming_golden_dataset(spark: SparkSession, base: str) -> DataFrame:
+def streaming_golden_dataset(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     from ..sources.tables import FAILURES_SCHEMA
     from ..streaming.live import stream_golden_dataset
 
-    root = job_dir(spark, "stream_golden")
+    root = state or job_dir(spark, "stream_golden")
     stream_golden_dataset(
         _stream(spark, base, "failures", FAILURES_SCHEMA),
         _chunks(spark, base),
@@ -469,40 +475,40 @@ def streaming_golden_dataset(spark: SparkSession, base: str) -> DataFrame:
     return golden_io.read_golden(spark, f"{root}/golden_dataset")
 
 
-def streaming_hourly_failures_watermark(spark: SparkSession, base: str) -> DataFrame:
+def streaming_hourly_failures_watermark(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     from ..sources.tables import FAILURES_SCHEMA
     from ..streaming.live import stream_hourly_failures
 
-    root = job_dir(spark, "stream_hourly")
+    root = state or job_dir(spark, "stream_hourly")
     stream_hourly_failures(_stream(spark, base, "failures", FAILURES_SCHEMA), f"{root}/hourly", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/hourly")
 
 
-def streaming_distinct_failures(spark: SparkSession, base: str) -> DataFrame:
+def streaming_distinct_failures(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     from ..sources.tables import FAILURES_SCHEMA
     from ..streaming.live import read_distinct_failures, stream_distinct_failures
 
-    root = job_dir(spark, "stream_distinct")
+    root = state or job_dir(spark, "stream_distinct")
     stream_distinct_failures(_stream(spark, base, "failures", FAILURES_SCHEMA), f"{root}/distinct", f"{root}/checkpoint")
     return read_distinct_failures(spark, f"{root}/distinct")
 
 
-def streaming_payload_outcomes(spark: SparkSession, base: str) -> DataFrame:
+def streaming_payload_outcomes(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     from ..sources.tables import USER_PAYLOADS_SCHEMA
     from ..streaming.live import stream_payload_outcomes
 
-    root = job_dir(spark, "stream_payloads")
+    root = state or job_dir(spark, "stream_payloads")
     stream_payload_outcomes(
         _stream(spark, base, "user_payloads", USER_PAYLOADS_SCHEMA), f"{root}/outcomes", f"{root}/checkpoint"
     )
     return spark.read.parquet(f"{root}/outcomes")
 
 
-def streaming_user_changes(spark: SparkSession, base: str) -> DataFrame:
+def streaming_user_changes(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     from ..sources.tables import USER_CHANGES_SCHEMA
     from ..streaming.live import current_users, stream_user_changes
 
-    root = job_dir(spark, "stream_users")
+    root = state or job_dir(spark, "stream_users")
     users = _users(spark, base)
     stream_user_changes(
         users, _stream(spark, base, "user_changes", USER_CHANGES_SCHEMA), f"{root}/state", f"{root}/checkpoint"

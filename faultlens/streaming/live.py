@@ -268,7 +268,8 @@ def stream_user_changes(
             .partitionBy("batch_id")
             .parquet(f"{state}/outcomes")
         )
-        sn.commit_changes(current, counter, applied, state, batch_id, last)
+        outcomes = batch.sparkSession.read.parquet(f"{state}/outcomes").where(F.col("batch_id") == batch_id)
+        sn.commit_outcomes(users, outcomes, state, batch_id, last, next_id)
 
     writer = changes.writeStream.foreachBatch(apply)
     return _finish(_run(writer, checkpoint, available_now), available_now)

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from faultlens.operators.curated import merge_batch, merge_in_arrival_batches
+from faultlens.operators import curated
+from faultlens.operators.curated import merge_batch, merge_in_arrival_batches, read_curated
 from faultlens.sources.tables import FAILURES_SCHEMA
 
 
@@ -20,17 +21,17 @@ def failures(spark, *rows):
 
 
 def held(spark, table):
-    return sorted((r["failure_id"], r["run_id"], r["day"]) for r in spark.read.parquet(table).collect())
+    return sorted((r["failure_id"], r["run_id"], r["day"]) for r in read_curated(spark, table).collect())
 
 
 def test_an_earlier_copy_on_another_day_replaces_the_stored_row(spark, scratch):
     table = f"{scratch}/curated"
     merge_batch(failures(spark, (1, 5, 9), (2, 6, 9), (3, 7, 9)), table)
-    untouched = sorted(p.name for p in Path(table, "day=2024-01-07").glob("*.parquet"))
+    untouched = sorted(Path(table).glob("versions/*/folder=2024-01-07"))
     merge_batch(failures(spark, (1, 6, 8), (2, 5, 10)), table)
     want = [(1, 8, date(2024, 1, 6)), (2, 9, date(2024, 1, 6)), (3, 9, date(2024, 1, 7))]
     assert held(spark, table) == want
-    assert sorted(p.name for p in Path(table, "day=2024-01-07").glob("*.parquet")) == untouched
+    assert sorted(Path(table).glob("versions/*/folder=2024-01-07")) == untouched
     merge_batch(failures(spark, (1, 6, 8), (2, 5, 10)), table)
     assert held(spark, table) == want
 
@@ -39,9 +40,30 @@ def test_rows_without_a_day_survive_later_batches(spark, scratch):
     table = f"{scratch}/curated"
     merge_batch(failures(spark, (1, None, 9), (4, 3, 9)), table)
     merge_batch(failures(spark, (2, None, 9)), table)
-    assert {r["failure_id"] for r in spark.read.parquet(table).collect()} == {1, 2, 4}
+    assert {r["failure_id"] for r in read_curated(spark, table).collect()} == {1, 2, 4}
 
 
 def test_a_failure_without_arrival_time_stops_the_merge(spark, scratch):
     with pytest.raises(ValueError, match="ingested_at"):
         merge_in_arrival_batches(failures(spark, (1, 5, None)), f"{scratch}/curated")
+
+
+@pytest.mark.parametrize("step", ["write_folders", "save_list", "write_commit"])
+def test_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch, step):
+    table = f"{scratch}/curated"
+    merge_batch(failures(spark, (1, 5, 9), (2, 5, 9)), table)
+    before = held(spark, table)
+    real = getattr(curated, step)
+
+    def stop(*args):
+        if step != "write_commit":
+            real(*args)
+        raise KeyboardInterrupt
+
+    later = failures(spark, (1, 6, 8), (3, 5, 9))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(curated, step, stop)
+        merge_batch(later, table)
+    assert held(spark, table) == before
+    merge_batch(later, table)
+    assert held(spark, table) == [(1, 8, date(2024, 1, 6)), (2, 9, date(2024, 1, 5)), (3, 9, date(2024, 1, 5))]
