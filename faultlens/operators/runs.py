@@ -8,10 +8,12 @@ an hour has no earlier passed run.  So no task ever sorts the whole history of a
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import seconds_between, utc_hour_start
+from ..functions.time import MICROS_PER_HOUR, seconds_between, utc_hour_start
+from ..session import stored
 
 
 def failed() -> Column:
@@ -113,6 +115,58 @@ def flaky_commits(runs: DataFrame, failures: DataFrame) -> DataFrame:
     )
 
 
+def outage_recovery_curves(outages: DataFrame, runs: DataFrame) -> DataFrame:
+    """How likely an outage is to be still open after each hour, per failure type and overall.
+
+    Outages that haven't ended count for as long as they have lasted.  The windows run over one
+    row per group and hour.
+    """
+    now = runs.agg(F.max("started_at")).scalar()
+    lasted = F.unix_micros(F.coalesce("recovered_at", now)) - F.unix_micros("started_at")
+    groups = F.explode(F.concat("failure_types", F.array(F.lit(None).cast("string"))))
+    each = outages.select(groups.alias("failure_type"), F.floor(lasted / MICROS_PER_HOUR).alias("hours"), F.col("recovered_at").isNotNull().alias("ended"))
+    hourly = each.groupBy("failure_type", "hours").agg(F.count(F.lit(1)).alias("outages"), F.count(F.when(F.col("ended"), 1)).alias("recovered"))
+    group = Window.partitionBy("failure_type")
+    later = group.orderBy(F.desc("hours")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    risky = hourly.withColumn("at_risk", F.sum("outages").over(later)).where("recovered > 0")
+    stays = F.product(1 - F.col("recovered") / F.col("at_risk")).over(group.orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return risky.select("failure_type", "hours", "at_risk", "recovered", stays.alias("open_share"))
+
+
+def run_record_mismatches(runs: DataFrame, failures: DataFrame) -> DataFrame:
+    """Runs on which the list of runs and the failure records disagree, with the ``problems``."""
+    repositories = F.min("repository").alias("low"), F.max("repository").alias("high")
+    records = failures.groupBy("run_id").agg(F.count_distinct("failure_id").alias("failures"), *repositories)
+    both = runs.select("run_id", "repository", "outcome", F.lit(True).alias("listed")).join(records, "run_id", "full")
+    recorded = F.col("failures").isNotNull()
+    checks = {
+        "no_records": failed() & ~recorded,
+        "other_repository": recorded & ((F.col("low") != F.col("repository")) | (F.col("high") != F.col("repository"))),
+        "passed": passed() & recorded,
+        "unlisted": F.col("listed").isNull(),
+    }
+    problems = F.filter(F.array(*(F.when(check, F.lit(name)) for name, check in checks.items())), lambda p: p.isNotNull())
+    return both.select("run_id", problems.alias("problems"), "outcome", F.coalesce("failures", F.lit(0)).cast("long").alias("failure_count")).where("size(problems) > 0")
+
+
+def recurring_failure_sets(distinct: DataFrame, rarity: int = 2000) -> DataFrame:
+    """Sets of failure types that at least one in ``rarity`` runs has, with how much more often than by chance.
+
+    The sets are mined from the types of each run, which are few however many failures it has.
+    """
+    typed = distinct.where("failure_type IS NOT NULL").select("run_id", "failure_type")
+    baskets = stored(typed.groupBy("run_id").agg(F.collect_set("failure_type").alias("items")).select("items"), "run-failure-types")
+    runs, mixed = baskets.agg(F.count(F.lit(1)), F.count(F.when(F.size("items") > 1, 1))).first()
+    least = max(1, -(-runs // rarity))
+    if not mixed:
+        return baskets.limit(0).select(F.col("items").alias("failure_types"), F.lit(0).cast("long").alias("run_count"), F.lit(0.0).alias("lift"))
+    found = FPGrowth(minSupport=(least - 0.5) / mixed).fit(baskets.where("size(items) > 1")).freqItemsets.where("size(items) > 1")
+    singles = baskets.select(F.explode("items").alias("type")).groupBy("type").agg((F.count(F.lit(1)) / runs).alias("share"))
+    sets = found.select(F.array_sort("items").alias("failure_types"), F.col("freq").alias("run_count"))
+    expected = sets.select("*", F.explode("failure_types").alias("type")).join(singles, "type").groupBy("failure_types", "run_count").agg((F.product("share") * runs).alias("expected"))
+    return expected.select("failure_types", "run_count", (F.col("run_count") / F.col("expected")).alias("lift"))
+
+
 def open_runs(runs: DataFrame) -> DataFrame:
     """Of each repository, the last passed run and the failed runs after it.
 

@@ -22,6 +22,7 @@ from ..operators import profiles as pr
 from ..operators import runs as ru
 from ..operators import sample_matches as sm
 from ..operators import samples as sa
+from ..operators import templates as te
 from ..operators import users as us
 from ..session import job_dir, stored
 from ..sources import golden_io
@@ -274,9 +275,56 @@ def failure_type_normalisation_map(spark: SparkSession, base: str) -> DataFrame:
     return fa.failure_type_normalisation_map(_failures(spark, base), _catalog(spark, base), aliases)
 
 
+def error_templates(spark: SparkSession, base: str) -> DataFrame:
+    return te.error_templates(_failures(spark, base))
+
+
+def failure_cascades(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.cascades import failure_cascades as trace
+
+    return trace(_distinct(spark, base))
+
+
+def daily_failure_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Store a summary of every day, then answer from the summaries alone."""
+    from ..operators import summaries as su
+
+    table = job_dir(spark, "failure_summaries")
+    su.store_summaries(_distinct(spark, base), table)
+    return su.daily_failure_summaries(su.read_summaries(spark, table))
+
+
+def recurring_failure_sets(spark: SparkSession, base: str) -> DataFrame:
+    return ru.recurring_failure_sets(_distinct(spark, base))
+
+
 # --- pipeline runs ----------------------------------------------------------
 
 
+def outage_recovery_curves(spark: SparkSession, base: str) -> DataFrame:
+    return ru.outage_recovery_curves(repository_outages(spark, base), _runs(spark, base))
+
+
+def repository_rate_shifts(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.rate_shifts import repository_rate_shifts as shifts
+
+    return shifts(_runs(spark, base))
+
+
+def run_record_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    return ru.run_record_mismatches(_runs(spark, base), _failures(spark, base))
+
+
+def run_diagnoses(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.diagnoses import run_diagnoses as diagnose
+
+    return diagnose(_runs(spark, base), _failures(spark, base), _catalog(spark, base))
+
+
+def errors_cured_by_rerun(spark: SparkSession, base: str) -> DataFrame:
+    return te.errors_cured_by_rerun(_runs(spark, base), _failures(spark, base))
+
+
 def repository_outages(spark: SparkSession, base: str) -> DataFrame:
     return ru.repository_outages(_runs(spark, base), _failures(spark, base))
 
