@@ -13,14 +13,8 @@ from faultlens.sources import golden_io
 from faultlens.sources.catalog import check_fault_catalog, make_fault_catalog
 from faultlens.sources.tables import FAILURES_SCHEMA, LOG_CHUNKS_SCHEMA, conform_schema
 
-#: A recipe for each failure type, by the stage it aims at.
-STAGES = {
-    "build": ["Dependency Error", "Build Failure", "Security Scan Failure", "Configuration Error"],
-    "test": ["Test Failure", "Resource Exhaustion", "Timeout"],
-    "deploy": ["Network Error", "Permission Error", "Deployment Failure"],
-}
-RECIPES = [(kind, ["app.py"], stage, f"Cause a {kind}.") for stage, kinds in STAGES.items() for kind in kinds]
-
+#: A small catalog made up for these tests.
+RECIPES = [("Timeout", ["app.py"], "Make a request hang.", "test"), ("Build Failure", ["Makefile"], "Break the build.", "build")]
 
 
 def failures_of(spark, rows):
@@ -113,7 +107,7 @@ def test_unreadable_values_become_null(spark):
 def test_json_round_trip_replaces_folder(spark, scratch):
     catalog = make_fault_catalog(spark, RECIPES)
     chunks = chunks_of(spark, [(1, None, None, "line one\nline é two", None)])
-    first = go.golden_dataset(failures_of(spark, [_f(1, "Timeout"), _f(2, "Timeout"), _f(3, "Network Error")]), chunks, catalog)
+    first = go.golden_dataset(failures_of(spark, [_f(1, "Timeout"), _f(2, "Timeout"), _f(3, "Build Failure")]), chunks, catalog)
     out = f"{scratch}/golden"
     assert golden_io.write_golden(first, out) == 2
     second = go.golden_dataset(failures_of(spark, [_f(1, "Timeout")]), chunks, catalog)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from faultlens.operators import payloads as pa
+from faultlens.operators.users import users_created_from_payloads
 from faultlens.sources.tables import USER_PAYLOADS_SCHEMA
 
 
@@ -95,3 +96,15 @@ def test_deep_and_odd_bodies_get_one_row_each():
         assert inspect_body('{"other":' + nested + ',"name":"a"}')[:3] == (False, "string", "a")
         assert inspect_body(nested[:-1])[0] is True
     assert inspect_body('{"name":"\\ud800"}')[2] == "�"
+
+
+def test_summary_and_new_users(spark):
+    good = '{"name": "Ann", "email": "ann@x.org"}'
+    bodies = [(1, good), (2, "{bad"), (4, None), (9, '{"name": "é", "email": "e@x.org"}'), (7, good)]
+    outcomes = pa.payload_outcomes(spark.createDataFrame(bodies, USER_PAYLOADS_SCHEMA), keep_bytes=True)
+    summary = {r["outcome"]: (r["payload_count"], r["total_bytes"]) for r in pa.payload_outcome_summary(outcomes).collect()}
+    assert summary["created"] == (3, 2 * len(good) + len(bodies[3][1].encode()))
+    assert sum(n for n, _ in summary.values()) == 5
+    users = spark.createDataFrame([(3, "Bo", "b@x.org"), (8, "Cy", "c@x.org")], "id long, name string, email string")
+    created = users_created_from_payloads(outcomes, users).orderBy("id").collect()
+    assert [(r["id"], r["seq"], r["name"]) for r in created] == [(9, 1, "Ann"), (10, 7, "Ann"), (11, 9, "é")]

@@ -14,6 +14,7 @@ from faultlens.operators import payloads as pa
 from faultlens.operators import profiles as pr
 from faultlens.operators import users as us
 from faultlens.operators.failures import FAILURE_COLUMNS, distinct_failures
+from faultlens.plans import jobs
 from faultlens.sources.catalog import make_fault_catalog
 from faultlens.sources.tables import FAILURES_SCHEMA, USER_CHANGES_SCHEMA, USER_PAYLOADS_SCHEMA, read_log_chunks
 from faultlens.streaming import live
@@ -170,9 +171,29 @@ def test_watermark_drops_records_for_closed_windows(spark, scratch):
 
 
 def test_streams_read_tables_of_one_or_many_files(spark, data_dir, scratch):
-    from faultlens.plans import jobs
 
     whole = spark.read.parquet(f"{data_dir}/sf0.001/failures.parquet")
     whole.repartition(3).write.parquet(f"{scratch}/failures.parquet")
     for folder in (scratch, f"{data_dir}/sf0.001"):
         assert jobs.streaming_distinct_failures(spark, folder).count() == whole.select("failure_id").distinct().count()
+
+
+def test_jobs_go_on_from_a_given_folder(spark, data_dir, scratch):
+    """A second call on a longer table equals the batch result."""
+    for table in ("failures", "users", "user_changes"):
+        every = split_table(f"{data_dir}/sf0.001/{table}.parquet", Path(scratch) / "parts" / table, 3)
+        folder = Path(scratch) / f"{table}.parquet"
+        folder.mkdir()
+        for i, part in enumerate(every if table == "users" else every[:-1]):
+            _arrive(folder / part.name, part.read_bytes(), i)
+    queries = [jobs.streaming_distinct_failures, jobs.streaming_fault_profiles, jobs.streaming_user_changes]
+    for query in queries:
+        query(spark, scratch, f"{scratch}/{query.__name__}").count()
+    for table in ("failures", "user_changes"):
+        part = Path(scratch) / "parts" / table / "part-002.parquet"
+        _arrive(Path(scratch) / f"{table}.parquet" / part.name, part.read_bytes(), 3)
+    got = [query(spark, scratch, f"{scratch}/{query.__name__}") for query in queries]
+    whole = f"{data_dir}/sf0.001"
+    assert rows(got[0]) == rows(jobs.distinct_failures(spark, whole).drop("delivery_count").select(*got[0].columns))
+    assert rows(got[1]) == rows(jobs.fault_profiles(spark, whole))
+    assert rows(got[2]) == rows(jobs.user_snapshot_after_changes(spark, whole))

@@ -145,3 +145,25 @@ def test_sparse_ids_are_numbered_without_gaps(spark):
     rows = spark.createDataFrame([(i,) for i in reversed(ids)], "id long")
     got = consecutive_numbers(rows, "id", "n").orderBy("id").collect()
     assert [(r.id, r.n) for r in got] == list(zip(ids, range(1, 9)))
+
+
+def test_outcomes_are_stored_with_the_snapshot_and_next_id(spark, data_dir, scratch):
+    users, changes = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("users", "user_changes"))
+    outcomes = sn.store_changes(users, changes, f"{scratch}/out")
+    assert sorted(map(tuple, outcomes.collect()), key=lambda r: r[0]) == sorted(map(tuple, us.user_change_outcomes(users, changes).collect()), key=lambda r: r[0])
+    stored = lambda name: sorted(map(tuple, spark.read.parquet(f"{scratch}/out/{name}").collect()))
+    assert stored("users") == sorted(map(tuple, us.user_snapshot_after_changes(users, changes).collect()))
+    assert stored("next_id") == [tuple(us.next_user_id_after_changes(users, changes).first())]
+
+
+def test_a_range_rewrites_only_folders_of_changed_users(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sn, "IDS_A_FOLDER", 10)
+    users = spark.createDataFrame([(i, f"n{i}", "a@b.c") for i in range(1, 31)], "id long, name string, email string")
+    log = [(1, "delete", None, None, "5"), (2, "delete", None, None, "15"), (3, "create", "x", "x@y.z", None)]
+    changes = spark.createDataFrame(log, "seq long, op string, name string, email string, raw_id string")
+    sn.apply_in_committed_ranges(users, changes.where("seq = 1"), scratch)
+    before = sn.load_list(spark, sn.last_commit(spark, scratch)["snapshot"])
+    got = sn.apply_in_committed_ranges(users, changes, scratch, ranges=1)
+    after = sn.load_list(spark, sn.last_commit(spark, scratch)["snapshot"])
+    assert {k for k in after if after[k] != before.get(k)} == {"1", "3"}
+    assert sorted(r["id"] for r in got.collect()) == [i for i in range(1, 32) if i not in (5, 15)]
