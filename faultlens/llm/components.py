@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a != b").select("a", "b")
     before = None
     while True:
-        links = stored(_small_star(_large_star(links)), "components")
+        links = stored(_small_star(stored(_large_star(links), "large-stars")), "components")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break
