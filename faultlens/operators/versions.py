@@ -27,7 +27,7 @@ def write_folders(rows: DataFrame, key: Column, root: str) -> Folders:
     return {k: f"{version}/folder={'__HIVE_DEFAULT_PARTITION__' if k is None else k}" for k in keys}
 
 
-def read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+def read_folders(spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 

@@ -573,3 +573,15 @@ def streaming_repository_status(spark: SparkSession, base: str, state: str | Non
     root = state or job_dir(spark, "stream_status")
     stream_open_runs(_stream(spark, base, "ci_runs", CI_RUNS_SCHEMA), f"{root}/state", f"{root}/checkpoint")
     return repository_status(current_open_runs(spark, f"{root}/state"))
+
+
+def streaming_run_reports(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The reports on all failed runs so far; an existing ``state`` folder is continued."""
+    from ..operators.run_reports import current_reports
+    from ..sources.tables import CI_RUNS_SCHEMA, FAILURES_SCHEMA
+    from ..streaming.live import stream_run_reports
+
+    root = state or job_dir(spark, "stream_reports")
+    runs, failures = _stream(spark, base, "ci_runs", CI_RUNS_SCHEMA), _stream(spark, base, "failures", FAILURES_SCHEMA)
+    stream_run_reports(runs, failures, f"{root}/state", f"{root}/checkpoint")
+    return current_reports(spark, f"{root}/state")

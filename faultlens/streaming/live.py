@@ -26,6 +26,7 @@ from ..operators import snapshots as sn
 from ..operators import users as us
 from ..operators.failures import FAILURE_COLUMNS, distinct_failures
 from ..operators.profiles import PROFILE_KEYS, rank_profiles
+from ..operators.run_reports import merge_arrivals
 from ..operators.runs import open_runs
 from ..sources import golden_io
 from ..sources.tables import CI_RUNS_SCHEMA
@@ -309,3 +310,24 @@ def current_open_runs(spark: SparkSession, state: str) -> DataFrame:
     done = sn.last_commit(spark, state)
     runs = spark.read.parquet(done["snapshot"]) if done else spark.createDataFrame([], CI_RUNS_SCHEMA)
     return runs.select("repository", "run_id", "started_at", "outcome")
+
+
+# --- run reports --------------------------------------------------------------------
+
+
+def stream_run_reports(runs: DataFrame, failures: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a report on each failed run under ``state`` while runs and failures arrive on two streams.
+
+    Both streams feed one query with one checkpoint.  A run is reported once it and a failure
+    of it have arrived, in any order and at any distance, and again when more failures do.  A
+    batch that is committed already is a replay after a restart and is skipped.
+    """
+    run, failure = (F.struct(*stream.columns) for stream in (runs, failures))
+    arrivals = runs.select(run.alias("run")).unionByName(failures.select(failure.alias("failure")), allowMissingColumns=True)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        done = sn.last_commit(batch.sparkSession, state)
+        if done is None or done["range_index"] < batch_id:
+            merge_arrivals(batch.where("run IS NOT NULL").select("run.*"), batch.where("failure IS NOT NULL").select("failure.*"), state, batch_id)
+
+    return _finish(_run(arrivals.writeStream.foreachBatch(apply), checkpoint, available_now), available_now)

@@ -197,3 +197,28 @@ def test_jobs_go_on_from_a_given_folder(spark, data_dir, scratch):
     assert rows(got[0]) == rows(jobs.distinct_failures(spark, whole).drop("delivery_count").select(*got[0].columns))
     assert rows(got[1]) == rows(jobs.fault_profiles(spark, whole))
     assert rows(got[2]) == rows(jobs.user_snapshot_after_changes(spark, whole))
+
+
+def test_run_reports_wait_for_both_streams(spark, scratch):
+    """Runs and failures come in any order; a late first copy moves a failure to another run."""
+    at = dt.datetime(2026, 3, 1)
+    runs_schema = "run_id long, repository string, commit_sha string, started_at timestamp, outcome string"
+
+    def failure(key, run, arrived, kind, message):
+        known = {"failure_id": key, "run_id": run, "occurred_at": at + dt.timedelta(minutes=key), "ingested_at": at + dt.timedelta(days=arrived), "failure_type": kind, "error_message": message}
+        return tuple(known.get(c) for c in FAILURE_COLUMNS)
+
+    far = 1 << 40
+    deliveries = [
+        ([(1, "o/a", "c1", at, "failure")], [failure(1, far, 5, "x", "early"), failure(2, 1, 5, None, None)]),
+        ([(far, "o/b", None, at, "failure"), (3, "o/a", "c3", at, "success")], [failure(3, 3, 5, "x", "none")]),
+        ([], [failure(1, 1, 2, "y", "moved"), failure(2, 1, 9, "z", "later copy"), failure(4, 1, 9, "a", None)]),
+    ]
+    want = [{1: (1, [], None), far: (1, ["x"], "early")}, {1: (3, ["a", "y"], "moved")}]
+    seen = []
+    for i, (runs, failures) in enumerate(deliveries):
+        spark.createDataFrame(runs, runs_schema).coalesce(1).write.mode("append").parquet(f"{scratch}/ci_runs.parquet")
+        spark.createDataFrame(failures, FAILURES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/failures.parquet")
+        got = jobs.streaming_run_reports(spark, scratch, f"{scratch}/state").collect()
+        seen.append({r["run_id"]: (r["failure_count"], r["failure_types"], r["first_error"]) for r in got})
+    assert seen == [{1: (1, [], None)}, *want]
