@@ -12,7 +12,7 @@
    narrowly misses its hub is compared with some of the classes linked to that hub.
 4. Classes of one list that are still in different components are then compared with each
    other.  Members of long lists go by the rarest shingles of their full sets instead,
-   which is exact and leaves out documents that merely share a common passage.
+   which is exact and leaves out documents that merely share a passage or a template.
 
 So a group of many copies costs about one comparison per copy, not one per pair.
 """
@@ -34,6 +34,7 @@ from faultlens.llm.text_hashes import byte_blocks, minhash_signatures, shingle_s
 COORDINATES = 32
 MISS_RATE = 1e-5  # the chance that the signatures of a pair at the similarity threshold agree too rarely
 LONG_LIST = 16
+SIZE_BANDS = 16  # bands of set sizes for each doubling, so sizes within a band differ by 4 % at most
 DEPUTIES = 64
 
 
@@ -78,24 +79,41 @@ def _full_sets(width: int):
     return run
 
 
-def rare_prefix(postings: DataFrame, needed: str) -> DataFrame:
+def _rarest_first(postings: DataFrame) -> DataFrame:
+    """Each id with the ``keys`` that others have as well, rarest first, and ``weight``, how common they are."""
+    common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return postings.join(common, "key").groupBy("id").agg(F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+
+
+def _prefixes(ranked: DataFrame, needed: str, *columns: str) -> DataFrame:
     """The postings that can bring together two ids sharing at least ``needed`` keys.
 
-    ``postings`` has an ``id``, a ``key`` and what the expression ``needed`` reads, which is
-    the same in all rows of an id.  With keys in one order, rarest first, ids that share
-    ``needed`` keys share one outside the last ``needed - 1`` of each.  Adds ``weight``, how
-    common the id's keys are, ``n_keys``, how many of them others have as well, and ``rank``,
-    the key's place among these.
+    With keys in one order, rarest first, ids that share ``needed`` keys share one outside the
+    last ``needed - 1`` of each.  Adds ``n_keys``, how many keys the id has, and ``rank``, the
+    key's place among these.
     """
-    common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = (
-        postings.withColumn("needed", F.expr(needed))
-        .join(common, "key")
-        .groupBy("id")
-        .agg(F.first("needed").alias("needed"), F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
-        .where("size(keys) >= needed")
-    )
-    return ranked.select("id", "weight", F.size("keys").alias("n_keys"), F.posexplode(F.expr("slice(keys, 1, int(size(keys) - needed + 1))")).alias("rank", "k")).select("id", "weight", "n_keys", "rank", "k.key")
+    chosen = ranked.withColumn("needed", F.expr(needed)).where("size(keys) >= needed")
+    heads = F.posexplode(F.expr("slice(keys, 1, int(size(keys) - needed + 1))")).alias("rank", "k")
+    return chosen.select("id", *columns, F.size("keys").alias("n_keys"), heads).select("id", *columns, "n_keys", "rank", "k.key")
+
+
+def _size_band(size: str) -> str:
+    return f"int(floor(log2({size}) * {SIZE_BANDS}))"
+
+
+def _shingle_postings(shingles: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Postings of shingles for pairs of ``percent`` similarity, apart for every two bands of set sizes.
+
+    The shingles that two sets must share follow from both sizes, so each set is posted for every
+    band that a partner's size can be in, with the prefix for the smallest size there.  Sets that
+    share a template, but too little of it for their sizes, are not posted and never meet.
+    """
+    ranked = _rarest_first(shingles).join(sizes, "id").withColumn("own", F.expr(_size_band("n_shingles")))
+    least, most = (_size_band(s) for s in (f"greatest(1, ceil(n_shingles * {percent} / 100))", f"floor(n_shingles * 100 / {percent})"))
+    ranked = ranked.withColumn("partner", F.explode(F.expr(f"sequence({least}, {most})")))
+    smallest = f"greatest(power(2, partner / {SIZE_BANDS}), n_shingles * {percent} / 100)"
+    posted = _prefixes(ranked, f"ceil((n_shingles + {smallest}) * {percent} / {100 + percent} - 0.001)", "own", "partner")
+    return posted.withColumn("key", F.xxhash64(F.least("own", "partner"), F.greatest("own", "partner"), "key"))
 
 
 def _hub_pairs(postings: DataFrame) -> DataFrame:
@@ -122,13 +140,14 @@ def _pairs_across(postings: DataFrame, percent: int, needed: str) -> DataFrame:
 
     The smaller set of a pair must have ``percent`` of the larger one's size, and the shared
     key must lie in the prefixes for the ``needed`` common keys, which may depend on both sizes.
+    An id posted from band ``own`` for band ``partner`` only meets ids posted the other way round.
     """
     parts = postings.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    few = postings.join(main, "key").where("component != main.component").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"), F.col("n_keys").alias("other_keys"), F.col("rank").alias("other_rank"))
+    few = postings.join(main, "key").where("component != main.component").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"), F.col("n_keys").alias("other_keys"), F.col("rank").alias("other_rank"), F.col("partner").alias("own"), F.col("own").alias("partner"))
     alike = f"component != other_component AND least(n_shingles, other_size) * 100 >= greatest(n_shingles, other_size) * {percent}"
     alike += f" AND rank <= n_keys - {needed} AND other_rank <= other_keys - {needed}"
-    pairs = few.join(postings, "key").where(alike)
+    pairs = few.join(postings, ["key", "own", "partner"]).where(alike)
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
@@ -171,7 +190,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     coordinate = F.posexplode("signature").alias("at", "value")
     postings = classes.select("id", coordinate).select("id", F.expr("shiftleft(bigint(at), 32) + value").alias("key"))
-    postings = stored(rare_prefix(postings, str(matches)), "postings")
+    postings = stored(_prefixes(_rarest_first(postings), str(matches), "weight"), "postings")
     wanted = postings.select("id").distinct()
     chosen = texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
     sets = stored(chosen.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
@@ -193,8 +212,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sizes = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     short = lists.join(sizes.where(F.col("n") <= LONG_LIST), "key", "left_semi")
     crowd = lists.join(sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
-    shingles = sets.join(crowd, "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
-    exact = stored(placed(rare_prefix(shingles, f"ceil(size * {percent} / 100)")), "shingle-postings")
+    shingles = sets.join(crowd, "id", "left_semi").select("id", F.explode("shingles").alias("key"))
+    exact = stored(placed(_shingle_postings(shingles, classes.select("id", "n_shingles"), percent)), "shingle-postings")
+    short = short.withColumns({"own": F.lit(0), "partner": F.lit(0)})
     colliding = stored(_colliding(_pairs_across(short, percent, str(matches)), signatures, matches), "short-list-pairs")
     sharing = stored(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})"), "long-list-pairs")
     rest = colliding.unionByName(sharing).distinct()

@@ -62,6 +62,23 @@ def test_groups_of_borderline_copies_equal_brute_force(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == want
 
 
+def test_documents_of_one_template_stay_apart(spark):
+    """Texts that are 88 % template aren't compared with each other; a copy among them is still found."""
+    template, texts = prose(60, 440), {i: f"{{}} {prose(200 + i, 60)}" for i in range(60)}
+    texts = {i: text.format(template) for i, text in texts.items()}
+    texts |= {60: texts[7] + " end", 61: " ".join(texts[9].split()[:-40])}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["id"]: r["component"] for r in near_duplicates.near_duplicates(table, width=3, percent=85).collect()}
+    assert got == brute_force_groups(texts, 3, 85)
+    assert got[60] == 7 and len(set(got.values())) > 50
+    words = {i: t.split() for i, t in texts.items() if i < 60}
+    sets = {i: {" ".join(w[k : k + 3]) for k in range(len(w) - 2)} for i, w in words.items()}
+    rows = spark.createDataFrame([(i, key) for i, keys in sets.items() for key in keys], "id long, key string")
+    sizes = spark.createDataFrame([(i, len(keys)) for i, keys in sets.items()], "id long, n_shingles long")
+    posted = near_duplicates._shingle_postings(rows, sizes, 85)
+    assert posted.where("own = partner").count() == 0
+
+
 def test_half_similar_pairs_are_linked(spark):
     texts = {}
     for i in range(0, 80, 2):
