@@ -27,21 +27,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node, or the least node of its component."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("down")))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least")).where("down > 1 OR (down = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every linked node.
 
     ``links`` has two columns ``a`` and ``b`` of the same orderable type.  The two star
-    steps alternate until no link moves; each keeps the components as they are and works
+    steps alternate until only stars are left; each keeps the components as they are and works
     on single links, so a node with very many neighbours is no group in memory.  The
     number of steps grows with the logarithm of the largest component.
     """
     links = links.where("a != b").select("a", "b")
-    before = None
     while True:
         links = stored(_small_star(stored(_large_star(links), "large-stars")), "components")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
+        if _are_stars(links):
             break
-        before = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots.withColumn("component", F.col("node")))
