@@ -33,8 +33,6 @@ WALKS = 4
 STEPS = 10
 SAMPLED = 6
 STRIDE = 4
-#: Items with fewer words only leak verbatim.
-LEAST_WORDS = 8
 #: Shorter items are looked up by pieces, which misses none; walks would miss up to a sixth of them.
 WALKED_WORDS = 15
 #: An item leaks if at most so much of its words is edited.
@@ -68,7 +66,7 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def edits_allowed(n_words: int) -> int:
-    return int(EDITS * n_words) if n_words >= LEAST_WORDS else 0
+    return int(EDITS * n_words)
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -198,9 +196,9 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, keep: list[str], text
     """The ``keep`` columns of every document in a ``row``, and ``leaks``: the items found in it.
 
     Each leak has the ``item`` id and its ``edits``, at most a fifth of the item's words.  Case
-    and punctuation don't count.  Items with fewer than 8 words leak verbatim only, however
-    short they are.  Null and empty texts leak nothing; items without an id are not searched
-    for.  Rows are searched one by one.
+    and punctuation don't count.  So items with fewer than 5 words leak verbatim only.  Null
+    and empty texts leak nothing; items without an id are not searched for.  Rows are searched
+    one by one.
     """
     spark = documents.sparkSession
     kind = benchmark.schema[item_id].dataType

@@ -59,16 +59,17 @@ def with_shards(sized: DataFrame, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.coalesce("group_shard", "bundle_shard")).drop("bundle", "group_shard", "bundle_shard")
 
 
-def with_slots(sharded: DataFrame, order: str) -> DataFrame:
+def with_slots(sharded: DataFrame, *order: str) -> DataFrame:
     """Add ``slot``: each shard's rows numbered from 0 without gaps.
 
-    Rows are numbered in blocks of bounded size, and a block starts where the one before ends.
+    Rows are numbered in blocks, and a block starts where the one before ends.  All ``order``
+    columns choose the block, so rows without an id spread over the blocks by their texts.
     """
     blocks = max(64, sharded.count() // ROWS_A_BLOCK)
-    rows = sharded.withColumn("_block", F.pmod(F.xxhash64(order), F.lit(blocks)))
+    rows = sharded.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
     before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("shard", "_block").agg(F.count("*").alias("n")).withColumn("_start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(order))
+    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(*order))
     return rows.withColumn("_row", within).join(starts, ["shard", "_block"]).withColumn("slot", F.col("_start") + F.col("_row") - 1).drop("_block", "_row", "_start")
 
 
@@ -84,7 +85,7 @@ def shard_table(documents: DataFrame, shards: int, id_column: str = "doc_id", te
     A text that alone has more than a shard's share of the bytes makes its shard larger.
     """
     rows = stored(documents.select(id_column, *(c.alias(k) for k, c in _sized(text_column).items())), "document-sizes")
-    return with_slots(stored(with_shards(rows, shards), "sharded-rows"), id_column).drop("text_hash")
+    return with_slots(stored(with_shards(rows, shards), "sharded-rows"), id_column, "text_hash").drop("text_hash")
 
 
 def shard_documents(documents: DataFrame, shards: int, text_column: str = "text") -> DataFrame:

@@ -122,6 +122,15 @@ def test_shards_balance_bytes_and_keep_copies_together(documents):
     assert abs(sum(s if p else -s for s, p in zip([8, 7, 6, 5, 4], parts))) <= 2
 
 
+def test_rows_without_ids_get_slots_without_gaps(spark):
+    table = spark.createDataFrame([(None if i % 3 else 7, prose(i, 5)) for i in range(200)], "doc_id long, text string")
+    rows = sharding.shard_table(table, 2).collect()
+    for shard in (0, 1):
+        slots = sorted(r["slot"] for r in rows if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and slots
+    assert len(rows) == 200
+
+
 def test_leaks_are_found_with_edits(spark):
     item = prose(20, 40)
     edited = item.upper().split()
@@ -145,7 +154,7 @@ def test_short_and_unspaced_items_leak(spark):
 
 def test_all_short_items_are_found_at_the_edit_limit():
     made = random.Random(4)
-    items = [made.choices(WORDS, k=n) for n in range(8, 15) for _ in range(40)]
+    items = [made.choices(WORDS, k=n) for n in range(5, 15) for _ in range(40)]
     texts = []
     for item in items:
         edited = list(item)
