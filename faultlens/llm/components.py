@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from faultlens.llm.storage import stored
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the input.
+
+    A merge join at every size: Spark would otherwise collect the one that looks small in the
+    driver, which runs out of memory, and send it to all tasks.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
@@ -16,14 +25,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least node around it."""
     around = _both_ways(links)
     least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return merge_join(around.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("least"))
-    moved = down.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = merge_join(down, least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 

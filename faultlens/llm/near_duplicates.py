@@ -9,7 +9,8 @@
 3. In each posting list, every class is compared with the list's hub, the class whose
    values are the most common ones.  Collisions are counted over the whole signatures, and
    pairs above the match threshold are confirmed on the full shingle sets.  A class that
-   narrowly misses its hub is compared with some of the classes linked to that hub.
+   narrowly misses its hub is compared with some of the classes linked to that hub, but only
+   if it is close enough to the hub to be similar to any of them.
 4. Classes of one list that are still in different components are then compared with each
    other.  Members of long lists go by the rarest shingles of their full sets instead,
    which is exact and leaves out documents that merely share a passage or a template.
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.llm.components import connected_components
+from faultlens.llm.components import connected_components, merge_join
 from faultlens.llm.storage import stored
 from faultlens.llm.text_hashes import byte_blocks, minhash_signatures, shingle_sets
 
@@ -35,7 +36,7 @@ COORDINATES = 32
 MISS_RATE = 1e-5  # the chance that the signatures of a pair at the similarity threshold agree too rarely
 LONG_LIST = 16
 SIZE_BANDS = 16  # bands of set sizes for each doubling, so sizes within a band differ by 4 % at most
-DEPUTIES = 64
+DEPUTIES = 16
 
 
 def least_matches(percent: int) -> int:
@@ -82,7 +83,7 @@ def _full_sets(width: int):
 def _rarest_first(postings: DataFrame) -> DataFrame:
     """Each id with the ``keys`` that others have as well, rarest first, and ``weight``, how common they are."""
     common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return postings.join(common, "key").groupBy("id").agg(F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    return merge_join(postings, common, "key").groupBy("id").agg(F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
 
 
 def _prefixes(ranked: DataFrame, needed: str, *columns: str) -> DataFrame:
@@ -108,7 +109,7 @@ def _shingle_postings(shingles: DataFrame, sizes: DataFrame, percent: int) -> Da
     band that a partner's size can be in, with the prefix for the smallest size there.  Sets that
     share a template, but too little of it for their sizes, are not posted and never meet.
     """
-    ranked = _rarest_first(shingles).join(sizes, "id").withColumn("own", F.expr(_size_band("n_shingles")))
+    ranked = merge_join(_rarest_first(shingles), sizes, "id").withColumn("own", F.expr(_size_band("n_shingles")))
     least, most = (_size_band(s) for s in (f"greatest(1, ceil(n_shingles * {percent} / 100))", f"floor(n_shingles * 100 / {percent})"))
     ranked = ranked.withColumn("partner", F.explode(F.expr(f"sequence({least}, {most})")))
     smallest = f"greatest(power(2, partner / {SIZE_BANDS}), n_shingles * {percent} / 100)"
@@ -119,20 +120,24 @@ def _shingle_postings(shingles: DataFrame, sizes: DataFrame, percent: int) -> Da
 def _hub_pairs(postings: DataFrame) -> DataFrame:
     """Each id ``a`` with the hub ``b`` of every list that it is in."""
     hubs = postings.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return postings.join(hubs, "key").where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    return merge_join(postings, hubs, "key").where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
 
 
-def _deputy_pairs(near: DataFrame, links: DataFrame, parts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each id that collides with a hub of another component, with up to DEPUTIES ids linked to that hub.
+def _deputy_pairs(near: DataFrame, parts: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Each id that narrowly misses a hub of another component, with up to DEPUTIES ids linked to that hub.
 
-    The deputies are those with the most common values.  This only joins most groups early;
-    whatever stays apart is still compared in full.
+    Distances (1 - similarity) obey the triangle inequality, so an id similar to a deputy is at
+    most twice the allowed distance from the hub; others are left out.  The deputies are those
+    with the most common values.  This only joins most groups early; whatever stays apart is
+    still compared in full.
     """
     own, other = (parts.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")) for side in ("a", "b"))
-    missed = near.join(other, "b").join(own, "a", "left").where("coalesce(part_a, a) != part_b").groupBy("a", "part_b").agg(F.max("b").alias("b"))
+    close = merge_join(merge_join(_similar(near, 2 * percent - 100), other, "b"), own, "a", "left").where("coalesce(part_a, a) != part_b")
+    missed = close.groupBy("a", "part_b").agg(F.max_by("b", F.struct(F.col("shared") / F.col("either"), "b")).alias("b"))
     weights = postings.where("rank = 0").select(F.col("id").alias("a"), "weight")
-    deputies = links.join(weights, "a").groupBy("b", F.pmod(F.xxhash64("a"), F.lit(DEPUTIES)).alias("part")).agg(F.max(F.struct("weight", "a")).alias("deputy"))
-    return missed.join(deputies, "b").select("a", F.col("deputy.a").alias("b")).distinct()
+    part = F.pmod(F.xxhash64("a"), F.lit(DEPUTIES)).alias("part")
+    deputies = merge_join(_similar(near, percent), weights, "a").groupBy("b", part).agg(F.max(F.struct("weight", "a")).alias("deputy"))
+    return merge_join(missed, deputies, "b").select("a", F.col("deputy.a").alias("b")).distinct()
 
 
 def _pairs_across(postings: DataFrame, percent: int, needed: str) -> DataFrame:
@@ -144,27 +149,30 @@ def _pairs_across(postings: DataFrame, percent: int, needed: str) -> DataFrame:
     """
     parts = postings.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    few = postings.join(main, "key").where("component != main.component").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"), F.col("n_keys").alias("other_keys"), F.col("rank").alias("other_rank"), F.col("partner").alias("own"), F.col("own").alias("partner"))
+    few = merge_join(postings, main, "key").where("component != main.component").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"), F.col("n_keys").alias("other_keys"), F.col("rank").alias("other_rank"), F.col("partner").alias("own"), F.col("own").alias("partner"))
     alike = f"component != other_component AND least(n_shingles, other_size) * 100 >= greatest(n_shingles, other_size) * {percent}"
     alike += f" AND rank <= n_keys - {needed} AND other_rank <= other_keys - {needed}"
-    pairs = few.join(postings, ["key", "own", "partner"]).where(alike)
+    pairs = merge_join(few, postings, ["key", "own", "partner"]).where(alike)
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _colliding(pairs: DataFrame, signatures: DataFrame, matches: int) -> DataFrame:
-    """The pairs whose signatures agree in at least ``matches`` coordinates."""
-    a = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
-    b = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-    same = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return pairs.join(a, "a").join(b, "b").where(same >= matches).select("a", "b")
+def _compared(pairs: DataFrame, sets: DataFrame, matches: int = 0) -> DataFrame:
+    """How many shingles each pair has in common (``shared``) and in all (``either``), counted on the full sets.
+
+    Pairs whose signatures agree in fewer than ``matches`` coordinates are left out.
+    """
+    a = sets.select(F.col("id").alias("a"), F.col("signature").alias("sa"), F.col("shingles").alias("xa"))
+    b = sets.select(F.col("id").alias("b"), F.col("signature").alias("sb"), F.col("shingles").alias("xb"))
+    both = merge_join(merge_join(pairs, a, "a"), b, "b")
+    if matches:
+        both = both.where(F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= matches)
+    counted = both.select("a", "b", (F.size("xa") + F.size("xb")).alias("sizes"), F.size(F.array_intersect("xa", "xb")).alias("shared"))
+    return counted.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("either"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have a Jaccard similarity of ``percent`` or more."""
-    a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("xa"))
-    b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("xb"))
-    shared = pairs.join(a, "a").join(b, "b").select("a", "b", (F.size("xa") + F.size("xb")).alias("both"), F.size(F.array_intersect("xa", "xb")).alias("shared"))
-    return shared.where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
+def _similar(compared: DataFrame, percent: int) -> DataFrame:
+    """The compared pairs with a Jaccard similarity of ``percent`` or more."""
+    return compared.where(F.col("shared") * 100 >= F.col("either") * percent)
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,38 +200,37 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     postings = classes.select("id", coordinate).select("id", F.expr("shiftleft(bigint(at), 32) + value").alias("key"))
     postings = stored(_prefixes(_rarest_first(postings), str(matches), "weight"), "postings")
     wanted = postings.select("id").distinct()
-    chosen = texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
-    sets = stored(chosen.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
-
-    signatures = classes.select("id", "signature")
-    near = stored(_colliding(_hub_pairs(postings), signatures, matches), "hub-collisions")
-    links = stored(_confirmed(near, sets, percent), "hub-links")
-    parts = connected_components(links)
-    deputies = _deputy_pairs(near, links, parts, postings)
-    more = stored(_confirmed(_colliding(deputies, signatures, matches), sets, percent), "deputy-links")
-    links = stored(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "early-links")
+    chosen = merge_join(texts, wanted, "id", "left_semi").groupBy("id").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
+    sets = chosen.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>")
+    sets = stored(merge_join(sets, classes.select("id", "signature"), "id"), "shingle-sets")
+
+    near = stored(_compared(_hub_pairs(postings), sets, matches), "hub-pairs")
+    parts = connected_components(_similar(near, percent))
+    more = stored(_similar(_compared(_deputy_pairs(near, parts, postings, percent), sets), percent), "deputy-links")
+    links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b"))
     parts = connected_components(links)
 
     def placed(rows: DataFrame) -> DataFrame:
-        found = rows.join(parts.withColumnRenamed("node", "id"), "id", "left")
-        return found.withColumn("component", F.coalesce("component", "id")).join(classes.select("id", "n_shingles"), "id")
+        found = merge_join(rows, parts.withColumnRenamed("node", "id"), "id", "left")
+        return merge_join(found.withColumn("component", F.coalesce("component", "id")), classes.select("id", "n_shingles"), "id")
 
     lists = stored(placed(postings), "placed-postings")
     sizes = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    short = lists.join(sizes.where(F.col("n") <= LONG_LIST), "key", "left_semi")
-    crowd = lists.join(sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
-    shingles = sets.join(crowd, "id", "left_semi").select("id", F.explode("shingles").alias("key"))
+    short = merge_join(lists, sizes.where(F.col("n") <= LONG_LIST), "key", "left_semi")
+    crowd = merge_join(lists, sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
+    shingles = merge_join(sets, crowd, "id", "left_semi").select("id", F.explode("shingles").alias("key"))
     exact = stored(placed(_shingle_postings(shingles, classes.select("id", "n_shingles"), percent)), "shingle-postings")
     short = short.withColumns({"own": F.lit(0), "partner": F.lit(0)})
-    colliding = stored(_colliding(_pairs_across(short, percent, str(matches)), signatures, matches), "short-list-pairs")
-    sharing = stored(_pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})"), "long-list-pairs")
-    rest = colliding.unionByName(sharing).distinct()
-    links = stored(links.unionByName(_confirmed(rest, sets, percent)), "links")
+    meeting = _pairs_across(short, percent, str(matches))
+    sharing = _pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")
+    rest = stored(meeting, "short-list-pairs").unionByName(stored(sharing, "long-list-pairs")).distinct()
+    rest = stored(_similar(_compared(rest, sets), percent), "late-links")
+    links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest.select("a", "b"))
 
     groups = connected_components(links).withColumnRenamed("node", "first_id")
-    members = filled.join(classes.select("digest", F.col("id").alias("first_id")), "digest").join(groups, "first_id", "left")
+    members = merge_join(merge_join(filled, classes.select("digest", F.col("id").alias("first_id")), "digest"), groups, "first_id", "left")
     members = members.select("id", F.coalesce("component", "first_id").alias("component"))
-    return prints.join(members, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    return merge_join(prints, members, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
 def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
@@ -238,7 +245,6 @@ def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_co
     keyed = documents.where(named).select(key, F.col(text_column).alias("text"), row)
     repeated = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-rows")
     dropped = stored(near_duplicates(keyed, "key", "text", **options).where("id != component").select(F.col("id").alias("key")), "dropped-copies")
-    # A merge join at every size: the list of copies grows with the documents, so it is never sent to all tasks.
-    single = keyed.join(dropped.unionByName(repeated).hint("merge"), "key", "left_anti").select("row")
-    firsts = keyed.join(repeated.join(dropped, "key", "left_anti"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row")
+    single = merge_join(keyed, dropped.unionByName(repeated), "key", "left_anti").select("row")
+    firsts = merge_join(keyed, merge_join(repeated, dropped, "key", "left_anti"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row")
     return single.unionByName(firsts).select("row.*").unionByName(documents.where(~named))

@@ -90,6 +90,23 @@ def test_half_similar_pairs_are_linked(spark):
     assert {r["id"]: r["component"] for r in found.collect()} == want
 
 
+def test_near_duplicates_broadcast_no_table(documents, spark):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert near_duplicates.first_of_each_group(documents).count() == 9
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_only_narrow_misses_are_compared_with_deputies(spark):
+    linked = [(i, 0, 90, 100) for i in range(1, 501)]
+    near = spark.createDataFrame([*linked, (1001, 0, 70, 100), (1002, 0, 59, 100)], "a long, b long, shared int, either int")
+    parts = spark.createDataFrame([(i, 0) for i in range(501)], "node long, component long")
+    postings = spark.createDataFrame([(i, 0, i) for i in range(501)], "id long, rank int, weight long")
+    pairs = near_duplicates._deputy_pairs(near, parts, postings, 80).collect()
+    assert {r["a"] for r in pairs} == {1001} and 0 < len(pairs) <= 16
+
+
 def test_different_texts_with_one_id_stay(spark):
     rows = [(1, prose(41)), (1, prose(42)), (1, prose(42)), (2, prose(42) + " end"), (3, None), (3, prose(43))]
     kept = near_duplicates.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
