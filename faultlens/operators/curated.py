@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import utc_day
-from ..session import job_dir
 from ..sources.tables import FAILURES_SCHEMA
-from .failures import distinct_failures
 from .snapshots import last_commit, write_commit
 from .versions import load_list, read_folders, save_list, write_folders
 
@@ -31,21 +29,32 @@ def read_curated(spark: SparkSession, table: str) -> DataFrame:
     return read_folders(spark, list(load_list(spark, done["snapshot"]).values()) if done else [], CURATED_SCHEMA)
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """One row per failure_id, the copy that arrived first; one without the time counts as the last.
+
+    Whole copies are compared, so the arrival time is shuffled once and not with each column.
+    """
+    arrived = F.coalesce("ingested_at", F.lit("9999-12-31").cast("timestamp")).alias("arrived")
+    rest = [c for c in CURATED_SCHEMA.names if c != "failure_id"]
+    return rows.groupBy("failure_id").agg(F.min(F.struct(arrived, *rest)).alias("first")).select("failure_id", *(f"first.{c}" for c in rest))
+
+
 def merge_batch(batch: DataFrame, table: str) -> None:
-    """Merge one batch of failure rows into the curated table at ``table``."""
+    """Merge one batch of failure rows into the curated table at ``table``.
+
+    The batch is read three times: its ids, its days and, once, its whole rows.
+    """
     spark = batch.sparkSession
-    arrived = job_dir(spark, "curated-batch")
-    distinct_failures(batch, with_count=False).withColumn("day", utc_day(F.col("occurred_at"))).write.parquet(arrived)
-    firsts = spark.read.schema(CURATED_SCHEMA).parquet(arrived)
+    rows = batch.select(*FAILURES_SCHEMA.names, utc_day(F.col("occurred_at")).alias("day"))
     done = last_commit(spark, table)
     folders = load_list(spark, done["snapshot"]) if done else {}
     # An earlier copy may name another day, so the days that hold the batch's ids count too.
-    held = read_folders(spark, list(folders.values()), CURATED_SCHEMA).join(firsts.select("failure_id"), "failure_id", "left_semi")
-    days = {r["day"] for r in firsts.select("day").union(held.select("day")).select(F.col("day").cast("string")).distinct().collect()}
+    held = read_folders(spark, list(folders.values()), CURATED_SCHEMA).join(rows.select("failure_id"), "failure_id", "left_semi")
+    days = {r["day"] for r in rows.select("day").union(held.select("day")).select(F.col("day").cast("string")).distinct().collect()}
     if not days:
         return
     stored = read_folders(spark, [folder for day, folder in folders.items() if day in days], CURATED_SCHEMA)
-    merged = distinct_failures(stored.unionByName(firsts), with_count=False).withColumn("day", utc_day(F.col("occurred_at")))
+    merged = _first_copies(stored.unionByName(rows))
     kept = {day: folder for day, folder in folders.items() if day not in days}
     new = save_list(spark, kept | write_folders(merged, F.col("day"), table), table)
     write_commit(spark, table, done["range_index"] + 1 if done else 0, new)

@@ -9,6 +9,7 @@ import pytest
 
 from faultlens.operators import curated
 from faultlens.operators.curated import merge_batch, merge_in_arrival_batches, read_curated
+from faultlens.session import checkpoint_root
 from faultlens.sources.tables import FAILURES_SCHEMA
 
 
@@ -36,6 +37,14 @@ def test_an_earlier_copy_on_another_day_replaces_the_stored_row(spark, scratch):
     assert held(spark, table) == want
 
 
+def test_a_merge_writes_its_rows_only_to_the_table(spark, scratch):
+    files = lambda: set(Path(checkpoint_root(spark)).rglob("*.parquet"))
+    before = files()
+    merge_batch(failures(spark, (1, 5, 9), (1, 6, 8)), f"{scratch}/curated")
+    assert held(spark, f"{scratch}/curated") == [(1, 8, date(2024, 1, 6))]
+    assert files() == before
+
+
 def test_rows_without_a_day_survive_later_batches(spark, scratch):
     table = f"{scratch}/curated"
     merge_batch(failures(spark, (1, None, 9), (4, 3, 9)), table)
