@@ -1,7 +1,7 @@
 """Reports on failed pipeline runs, kept current while runs and failures arrive in any order.
 
 The state holds three kinds of rows in folders of neighbouring ids: the earliest copy of every
-failure by failure id, the same rows by run id, and the failed runs.  A batch rewrites only the
+failure by run id, when it was ingested and its run by failure id, and the failed runs.  A batch rewrites only the
 folders that it touches, and the reports of their runs.  A failure whose earliest copy arrives
 late and names another run moves there.  One small record puts all new folders in force.
 """
@@ -18,6 +18,7 @@ from .versions import load_list, read_folders, save_list, write_folders
 
 FOLDER_BITS = 18
 COPIES = "failure_id long, run_id long, occurred_at timestamp, ingested_at timestamp, failure_type string, error_message string"
+PLACES = "failure_id long, ingested_at timestamp, run_id long, occurred_at timestamp, failure_type string"
 RUNS = "run_id long, repository string, commit_sha string, started_at timestamp"
 REPORTS = f"{RUNS}, failure_count long, failure_types array<string>, first_error string"
 
@@ -63,16 +64,20 @@ def merge_arrivals(runs: DataFrame, failures: DataFrame, state: str, index: int)
         return read_folders(spark, list(new.values()), schema)
 
     arrived = stored(earliest_copies(failures), "arrived-failures")
-    failed = stored(runs.where("outcome = 'failure'").select("run_id", "repository", "commit_sha", "started_at"), "arrived-runs")
-    ids = arrived.select("failure_id")
-    known = taken("copies", _parts(ids), COPIES)
-    copies = written("copies", earliest_copies(known.unionByName(arrived)), "failure_id", COPIES)
-    named = copies.join(ids, "failure_id", "left_semi")
-    before = known.join(ids, "failure_id", "left_semi")
-
-    touched = _parts(failed.select("run_id").union(named.select("run_id")).union(before.select("run_id")))
-    others = taken("failures", touched, COPIES).join(ids, "failure_id", "left_anti")
-    by_run = written("failures", others.unionByName(named), "run_id", COPIES)
+    failed = runs.where("outcome = 'failure'").select("run_id", "repository", "commit_sha", "started_at")
+    # Of a failure known before, only the order of its copies and its run are read, not the message.
+    known = taken("copies", _parts(arrived.select("failure_id")), PLACES)
+    order = [c for c in known.columns if c != "failure_id"]
+    before = known.select("failure_id", F.struct(*order).alias("before"))
+    newer = arrived.join(before, "failure_id", "left").where(F.col("before").isNull() | (F.struct(*order) < F.col("before")))
+    newer = stored(newer, "new-copies") if folders else newer
+    copies, moved = newer.select(*arrived.columns), newer.where("before IS NOT NULL").select("failure_id", "before.run_id")
+    places = known.join(moved, "failure_id", "left_anti").unionByName(copies.select(*known.columns))
+    written("copies", places, "failure_id", PLACES)
+
+    touched = _parts(failed.select("run_id").union(copies.select("run_id")).union(moved.select("run_id")))
+    others = taken("failures", touched, COPIES).join(moved, "failure_id", "left_anti")
+    by_run = written("failures", others.unionByName(copies), "run_id", COPIES)
     failed_runs = written("runs", taken("runs", touched, RUNS).unionByName(failed), "run_id", RUNS)
     taken("reports", touched, REPORTS)
     written("reports", run_reports(failed_runs, by_run), "run_id", REPORTS)

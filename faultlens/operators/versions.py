@@ -28,7 +28,9 @@ def write_folders(rows: DataFrame, key: Column, root: str) -> Folders:
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.createDataFrame([], schema).where("false")  # known to be empty, so joins with it move no rows
 
 
 def save_list(spark: SparkSession, folders: Folders, root: str) -> str:

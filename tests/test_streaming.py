@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from faultlens.operators import golden as go
 from faultlens.operators import payloads as pa
 from faultlens.operators import profiles as pr
+from faultlens.operators import run_reports
 from faultlens.operators import users as us
 from faultlens.operators.failures import FAILURE_COLUMNS, distinct_failures
 from faultlens.plans import jobs
@@ -222,3 +223,15 @@ def test_run_reports_wait_for_both_streams(spark, scratch):
         got = jobs.streaming_run_reports(spark, scratch, f"{scratch}/state").collect()
         seen.append({r["run_id"]: (r["failure_count"], r["failure_types"], r["first_error"]) for r in got})
     assert seen == [{1: (1, [], None)}, *want]
+
+
+def test_run_reports_keep_each_message_once(spark, scratch):
+    """A failure's copies arrive in two batches, the earliest last and for another run; made up for this test."""
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    runs = spark.createDataFrame([(r, "a/b", "c", at(1), "failure") for r in (1, 2)], "run_id long, repository string, commit_sha string, started_at timestamp, outcome string")
+    came = lambda *rows: spark.createDataFrame([(7, run, at(2), at(hour), "T", f"at {hour}") for run, hour in rows], run_reports.COPIES)
+    for index, rows in enumerate([[(1, 9)], [(1, 10), (2, 8)], [(1, 9)]]):
+        run_reports.merge_arrivals(runs.where("run_id > 0" if index == 0 else "false"), came(*rows), scratch, index)
+    assert [(r["run_id"], r["failure_count"], r["first_error"]) for r in run_reports.current_reports(spark, scratch).collect()] == [(2, 1, "at 8")]
+    copies = spark.read.parquet(*(str(p) for p in Path(scratch).glob("versions/*/folder=copies-*")))
+    assert "error_message" not in copies.columns
