@@ -18,7 +18,7 @@ def merge_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("least"))
-    moved = merge_join(down, least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
+    moved = F.when(F.col("b") != F.col("least"), F.col("b")).otherwise(F.col("a"))
+    return merge_join(down, least, "a").select(moved.alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node is either linked to one smaller node, or the least node of its component."""
-    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("down")))
+    ends = links.select(F.inline(F.array(*(F.struct(F.col(end).alias("node"), F.lit(down).alias("down")) for end, down in (("a", 1), ("b", 0))))))
     return ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least")).where("down > 1 OR (down = 1 AND least = 0)").isEmpty()
 
 
@@ -55,5 +55,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(_small_star(stored(_large_star(links), "large-stars")), "components")
         if _are_stars(links):
             break
-    roots = links.select(F.col("b").alias("node")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots.withColumn("component", F.col("node")))
+    placed = links.select(F.inline(F.array(*(F.struct(F.col(end).alias("node"), F.col("b").alias("component")) for end in ("a", "b")))))
+    return placed.groupBy("node").agg(F.min("component").alias("component"))

@@ -16,6 +16,9 @@
    which is exact and leaves out documents that merely share a passage or a template.
 
 So a group of many copies costs about one comparison per copy, not one per pair.
+
+Intermediate tables are stored before a plan reads more than a few of them: Spark starts all
+scans of a plan at once, and each takes several MB of the driver's memory.
 """
 
 from __future__ import annotations
@@ -108,12 +111,13 @@ def _shingle_postings(shingles: DataFrame, sizes: DataFrame, percent: int) -> Da
     The shingles that two sets must share follow from both sizes, so each set is posted for every
     band that a partner's size can be in, with the prefix for the smallest size there.  Sets that
     share a template, but too little of it for their sizes, are not posted and never meet.
+    ``sizes`` has ``n_shingles`` of each id; its other columns are added to the postings.
     """
     ranked = merge_join(_rarest_first(shingles), sizes, "id").withColumn("own", F.expr(_size_band("n_shingles")))
     least, most = (_size_band(s) for s in (f"greatest(1, ceil(n_shingles * {percent} / 100))", f"floor(n_shingles * 100 / {percent})"))
     ranked = ranked.withColumn("partner", F.explode(F.expr(f"sequence({least}, {most})")))
     smallest = f"greatest(power(2, partner / {SIZE_BANDS}), n_shingles * {percent} / 100)"
-    posted = _prefixes(ranked, f"ceil((n_shingles + {smallest}) * {percent} / {100 + percent} - 0.001)", "own", "partner")
+    posted = _prefixes(ranked, f"ceil((n_shingles + {smallest}) * {percent} / {100 + percent} - 0.001)", "own", "partner", *sizes.drop("id").columns)
     return posted.withColumn("key", F.xxhash64(F.least("own", "partner"), F.greatest("own", "partner"), "key"))
 
 
@@ -206,20 +210,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     near = stored(_compared(_hub_pairs(postings), sets, matches), "hub-pairs")
     parts = connected_components(_similar(near, percent))
-    more = stored(_similar(_compared(_deputy_pairs(near, parts, postings, percent), sets), percent), "deputy-links")
+    deputies = stored(_deputy_pairs(near, parts, postings, percent), "deputy-pairs")
+    more = stored(_similar(_compared(deputies, sets), percent), "deputy-links")
     links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b"))
     parts = connected_components(links)
 
-    def placed(rows: DataFrame) -> DataFrame:
-        found = merge_join(rows, parts.withColumnRenamed("node", "id"), "id", "left")
-        return merge_join(found.withColumn("component", F.coalesce("component", "id")), classes.select("id", "n_shingles"), "id")
-
-    lists = stored(placed(postings), "placed-postings")
-    sizes = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    short = merge_join(lists, sizes.where(F.col("n") <= LONG_LIST), "key", "left_semi")
-    crowd = merge_join(lists, sizes.where(F.col("n") > LONG_LIST), "key", "left_semi").select("id").distinct()
+    placed = merge_join(merge_join(postings, parts.withColumnRenamed("node", "id"), "id", "left"), classes.select("id", "n_shingles"), "id")
+    lists = stored(placed.withColumn("component", F.coalesce("component", "id")), "placed-postings")
+    mixed = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    lists = stored(merge_join(lists, mixed.select("key", "n"), "key"), "mixed-lists")
+    short = lists.where(F.col("n") <= LONG_LIST)
+    crowd = lists.where(F.col("n") > LONG_LIST).select("id", "n_shingles", "component").distinct()
     shingles = merge_join(sets, crowd, "id", "left_semi").select("id", F.explode("shingles").alias("key"))
-    exact = stored(placed(_shingle_postings(shingles, classes.select("id", "n_shingles"), percent)), "shingle-postings")
+    exact = stored(_shingle_postings(shingles, crowd, percent), "shingle-postings")
     short = short.withColumns({"own": F.lit(0), "partner": F.lit(0)})
     meeting = _pairs_across(short, percent, str(matches))
     sharing = _pairs_across(exact, percent, f"ceil((n_shingles + other_size) * {percent} / {100 + percent})")
@@ -229,8 +232,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     members = merge_join(merge_join(filled, classes.select("digest", F.col("id").alias("first_id")), "digest"), groups, "first_id", "left")
-    members = members.select("id", F.coalesce("component", "first_id").alias("component"))
-    return merge_join(prints, members, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    members = members.select("id", "n_shingles", F.coalesce("component", "first_id").alias("component"))
+    return members.unionByName(prints.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component")))
 
 
 def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
@@ -239,12 +242,13 @@ def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_co
     Rows without an id stay as well.  Rows that repeat an id are told apart by their texts, so
     all but those with similar texts stay.
     """
-    named = F.col(id_column).isNotNull()
     row = F.struct(*(f"`{c}`" for c in documents.columns)).alias("row")
     key = F.struct(F.col(id_column).alias("name"), F.xxhash64(text_column).alias("hash")).alias("key")
-    keyed = documents.where(named).select(key, F.col(text_column).alias("text"), row)
-    repeated = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-rows")
-    dropped = stored(near_duplicates(keyed, "key", "text", **options).where("id != component").select(F.col("id").alias("key")), "dropped-copies")
-    single = merge_join(keyed, dropped.unionByName(repeated), "key", "left_anti").select("row")
-    firsts = merge_join(keyed, merge_join(repeated, dropped, "key", "left_anti"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row")
-    return single.unionByName(firsts).select("row.*").unionByName(documents.where(~named))
+    keyed = documents.select(key, F.col(text_column).alias("text"), row)
+    named = keyed.where("key.name IS NOT NULL")
+    repeated = stored(named.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-rows")
+    dropped = stored(near_duplicates(named, "key", "text", **options).where("id != component").select(F.col("id").alias("key")), "dropped-copies")
+    marks = dropped.withColumn("stays", F.lit(False)).unionByName(repeated.withColumn("stays", F.lit(True)))
+    marks = stored(marks.groupBy("key").agg(F.min("stays").alias("stays")), "dropped-or-repeated")
+    firsts = merge_join(keyed, marks.where("stays"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row")
+    return merge_join(keyed, marks, "key", "left_anti").select("row").unionByName(firsts).select("row.*")

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from faultlens.llm import chat_format, decontamination, mixing, near_duplicates, personal_data, quality_rules, sharding, token_counts, warc
+from faultlens.llm import chat_format, components, decontamination, mixing, near_duplicates, personal_data, quality_rules, sharding, token_counts, warc
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("ten", "sor", "vil", "dan", "mek", "fos", "gar")]
 DOCUMENT = "doc_id long, text string, lang string, source string, n_words int, shard int"
@@ -98,6 +98,20 @@ def test_near_duplicates_broadcast_no_table(documents, spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_no_plan_of_near_duplicates_reads_many_tables(documents, monkeypatch):
+    """All scans of a plan start at once and take memory in the driver."""
+    scans = []
+
+    def counted(table, name, store=near_duplicates.stored):
+        scans.append((table._jdf.queryExecution().optimizedPlan().collectLeaves().size(), name))
+        return store(table, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    monkeypatch.setattr(components, "stored", counted)
+    counted(near_duplicates.first_of_each_group(documents), "kept")
+    assert max(scans)[0] <= 6, sorted(scans)[-3:]
+
+
 def test_only_narrow_misses_are_compared_with_deputies(spark):
     linked = [(i, 0, 90, 100) for i in range(1, 501)]
     near = spark.createDataFrame([*linked, (1001, 0, 70, 100), (1002, 0, 59, 100)], "a long, b long, shared int, either int")
